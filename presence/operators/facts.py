@@ -63,7 +63,8 @@ def strict_pieces(paired: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
                 .where(F.col("micros") > 0))
 
 
-def strict_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def strict_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date,
+                      keep_micros: bool = False) -> DataFrame:
     """Strict daily fact for days ``start``..``end`` (both included)."""
     pieces = strict_pieces(paired_events_for_range(swipes, start, end), start, end)
     agg = pieces.groupBy("badge_id", "date_id").agg(
@@ -73,11 +74,10 @@ def strict_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date) -> DataFr
         F.max("piece_end").alias("last_out_time"),
     )
     hours = micros_to_hours("total_micros")
-    return agg.select(
-        "badge_id", "date_id", hours.alias("total_hours"), "total_sessions",
-        "first_in_time", "last_out_time",
-        (hours / F.col("total_sessions")).alias("avg_session_hours"),
-    )
+    cols = ["badge_id", "date_id", hours.alias("total_hours"), "total_sessions",
+            "first_in_time", "last_out_time",
+            (hours / F.col("total_sessions")).alias("avg_session_hours")]
+    return agg.select(*cols, *(["total_micros"] if keep_micros else []))
 
 
 def imputed_pieces(paired: DataFrame, start: dt.date, end: dt.date,
@@ -103,7 +103,7 @@ def imputed_pieces(paired: DataFrame, start: dt.date, end: dt.date,
 
 
 def imputed_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date,
-                       literal: bool = False) -> DataFrame:
+                       literal: bool = False, keep_micros: bool = False) -> DataFrame:
     """Imputed daily fact for days ``start``..``end`` with empty-day markers.
 
     A day with no pieces gets one ``NO_ATTENDANCE`` row (0 hours, 0 sessions,
@@ -124,6 +124,7 @@ def imputed_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date,
         "total_sessions", "first_in_time", "last_out_time",
         F.coalesce(F.try_divide(F.col("_nz_micros"), F.col("_nz_count") * F.lit(float(MICROS_PER_HOUR))),
                    F.lit(0.0)).alias("avg_session_hours"),
+        "total_micros",
     )
     spark = swipes.sparkSession
     # Days of the range are a bounded set (the range length), so broadcasting
@@ -135,8 +136,9 @@ def imputed_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date,
         F.lit(0.0).alias("total_hours"), F.lit(0).cast("long").alias("total_sessions"),
         F.lit(None).cast("timestamp_ntz").alias("first_in_time"),
         F.lit(None).cast("timestamp_ntz").alias("last_out_time"),
-        F.lit(0.0).alias("avg_session_hours"))
-    return fact.unionByName(empty)
+        F.lit(0.0).alias("avg_session_hours"), F.lit(0).cast("long").alias("total_micros"))
+    out = fact.unionByName(empty)
+    return out if keep_micros else out.drop("total_micros")
 
 
 def envelope_daily_fact(swipes: DataFrame, calendar: tuple[dt.date, dt.date] = ENVELOPE_CALENDAR,

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presence.plans import loads
+from presence.plans import loads, reports, dimensions, profile, quality, analytics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,4 +21,54 @@ JOBS: dict[str, Job] = {
     "backfill_imputed_range": loads.backfill_imputed_range,
     "late_swipe_reload": loads.late_swipe_reload,
     "late_swipe_impact": loads.late_swipe_impact,
+    "monthly_hours_trend": reports.monthly_hours_trend,
+    "subject_hours_trend": reports.subject_hours_trend,
+    "teacher_hours_trend": reports.teacher_hours_trend,
+    "top_teacher_hours_trend": reports.top_teacher_hours_trend,
+    "subject_hours_share": reports.subject_hours_share,
+    "role_hours_comparison": reports.role_hours_comparison,
+    "top_students": reports.top_students,
+    "top_students_by_department": reports.top_students_by_department,
+    "top_teachers": reports.top_teachers,
+    "lowest_students": reports.lowest_students,
+    "lowest_teachers": reports.lowest_teachers,
+    "top_teachers_in_month": reports.top_teachers_in_month,
+    "weekday_hours_pattern": reports.weekday_hours_pattern,
+    "top_student_months": reports.top_student_months,
+    "top_student_months_in_year": reports.top_student_months_in_year,
+    "top_teacher_months_in_year": reports.top_teacher_months_in_year,
+    "lowest_teacher_months_in_year": reports.lowest_teacher_months_in_year,
+    "build_dim_date": dimensions.build_dim_date,
+    "build_dim_calendar": dimensions.build_dim_calendar,
+    "weekend_day_counts": dimensions.weekend_day_counts,
+    "generate_placeholder_rosters": dimensions.generate_placeholder_rosters,
+    "load_people_dimensions": dimensions.load_people_dimensions,
+    "table_row_counts": profile.table_row_counts,
+    "swipes_by_type": profile.swipes_by_type,
+    "swipes_by_role": profile.swipes_by_role,
+    "swipes_per_day_first_days": profile.swipes_per_day_first_days,
+    "badge_swipe_lookup": profile.badge_swipe_lookup,
+    "role_swipe_preview": profile.role_swipe_preview,
+    "table_preview": profile.table_preview,
+    "teacher_fact_row_count": profile.teacher_fact_row_count,
+    "fact_with_dates": profile.fact_with_dates,
+    "constraint_violation_counts": quality.constraint_violation_counts,
+    "assign_swipe_keys": quality.assign_swipe_keys,
+    "dedupe_swipes": quality.dedupe_swipes,
+    "unknown_badges": quality.unknown_badges,
+    "namesakes": quality.namesakes,
+    "roster_conflicts": quality.roster_conflicts,
+    "open_sessions_at": quality.open_sessions_at,
+    "incomplete_sessions_daily": quality.incomplete_sessions_daily,
+    "overlong_sessions": quality.overlong_sessions,
+    "reversed_swipe_days": quality.reversed_swipe_days,
+    "late_arrival_summary": quality.late_arrival_summary,
+    "attendance_streaks": analytics.attendance_streaks,
+    "hourly_occupancy": analytics.hourly_occupancy,
+    "department_daily_headcount": analytics.department_daily_headcount,
+    "attendance_policy_comparison": analytics.attendance_policy_comparison,
+    "daily_to_monthly_rollup": analytics.daily_to_monthly_rollup,
+    "person_attendance_profile": analytics.person_attendance_profile,
+    "sample_swipes_by_day_type": analytics.sample_swipes_by_day_type,
+    "sessions_to_swipes": analytics.sessions_to_swipes,
 }
