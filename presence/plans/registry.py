@@ -6,7 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presence.plans import loads, reports, dimensions, profile, quality, analytics
+from presence.streaming import jobs as streaming
+from presence.plans import (
+    adhoc, analytics, approx, dimensions, ingest, loads, profile, quality, report_bundle, reports,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,4 +74,16 @@ JOBS: dict[str, Job] = {
     "person_attendance_profile": analytics.person_attendance_profile,
     "sample_swipes_by_day_type": analytics.sample_swipes_by_day_type,
     "sessions_to_swipes": analytics.sessions_to_swipes,
+    "ingest_badge_swipes": ingest.ingest_badge_swipes,
+    "ingest_text_swipes": ingest.ingest_text_swipes,
+    "combined_sites_daily_attendance": ingest.combined_sites_daily_attendance,
+    "adhoc_sql": adhoc.adhoc_sql,
+    "final_attendance_report": report_bundle.final_attendance_report,
+    "streaming_daily_attendance_strict": streaming.streaming_daily_attendance_strict,
+    "streaming_open_sessions": streaming.streaming_open_sessions,
+    "streaming_hourly_swipe_counts": streaming.streaming_hourly_swipe_counts,
+    "streaming_late_swipe_quarantine": streaming.streaming_late_swipe_quarantine,
+    "approx_daily_unique_badges": approx.approx_daily_unique_badges,
+    "approx_session_hours_quantiles": approx.approx_session_hours_quantiles,
+    "approx_heavy_badges": approx.approx_heavy_badges,
 }

@@ -24,12 +24,14 @@ def _day_spine(spark: SparkSession, start: dt.date, end: dt.date, col: str) -> D
 
 
 def replace_days(df: DataFrame, path: str, start: dt.date, end: dt.date,
-                 date_col: str = "date_id", only_days: list[dt.date] | None = None) -> None:
+                 date_col: str = "date_id", only_days: list[dt.date] | None = None,
+                 key_col: str = "badge_id") -> None:
     """Replace days ``start``..``end`` (both included) of a day-partitioned table.
 
     Creates the table when absent.  Rows of ``df`` outside the range are
     ignored, so other days stay untouched.  With ``only_days``, just those
-    days of the range are replaced.
+    days of the range are replaced.  ``key_col`` must never be NULL in real
+    rows; it is NULL in the day markers.
     """
     if end < start:
         return
