@@ -64,9 +64,16 @@ def streaming_daily_attendance_strict(spark: SparkSession, data_dir: str,
                                       start: dt.date = TERM[0], end: dt.date = TERM[1],
                                       base: str | None = None) -> DataFrame:
     """Keep the strict daily fact current from the swipe stream, late swipes included."""
+    return stream_strict_fact(spark, table_source(data_dir, "badge_swipes"), start, end, base)
+
+
+def stream_strict_fact(spark: SparkSession, source: str, start: dt.date = TERM[0],
+                       end: dt.date = TERM[1], base: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the swipe files at ``source`` into the strict fact kept under ``base``."""
     configure(spark)
     loc = _locations(spark, "stream_daily_strict", base)
-    stream = swipe_stream(spark, table_source(data_dir, "badge_swipes"))
+    stream = swipe_stream(spark, source, max_files_per_trigger)
     run_until_drained(_start(stream, strict_fact_batch_writer(loc["events"], loc["output"], start, end),
                              loc["checkpoint"]))
     return read_day_table(spark, loc["output"]).where(
@@ -80,9 +87,14 @@ def streaming_open_sessions(spark: SparkSession, data_dir: str, base: str | None
     (time, id, type), which copies cannot change); each batch rewrites the
     table from the complete state.
     """
+    return stream_open_sessions(spark, table_source(data_dir, "badge_swipes"), base)
+
+
+def stream_open_sessions(spark: SparkSession, source: str, base: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     configure(spark)
     loc = _locations(spark, "stream_open_sessions", base)
-    stream = swipe_stream(spark, table_source(data_dir, "badge_swipes"))
+    stream = swipe_stream(spark, source, max_files_per_trigger)
     latest = (stream.where(F.col("badge_id").isNotNull() & F.col("event_time").isNotNull())
               .groupBy("badge_id").agg(F.max(F.struct("event_time", "event_id", "event_type")).alias("e")))
 
@@ -107,9 +119,14 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 def streaming_hourly_swipe_counts(spark: SparkSession, data_dir: str,
                                   base: str | None = None) -> DataFrame:
     """Swipe counts per clock hour from the stream, updated as late swipes arrive."""
+    return stream_hourly_counts(spark, table_source(data_dir, "badge_swipes"), base)
+
+
+def stream_hourly_counts(spark: SparkSession, source: str, base: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     configure(spark)
     loc = _locations(spark, "stream_hourly_counts", base)
-    stream = swipe_stream(spark, table_source(data_dir, "badge_swipes"))
+    stream = swipe_stream(spark, source, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
@@ -133,9 +150,15 @@ def streaming_late_swipe_quarantine(spark: SparkSession, data_dir: str,
                                     base: str | None = None) -> DataFrame:
     """Divert swipes logged more than ``limit_hours`` after their time to a
     quarantine table; the rest go to the event table."""
+    return stream_late_quarantine(spark, table_source(data_dir, "badge_swipes"), limit_hours, base)
+
+
+def stream_late_quarantine(spark: SparkSession, source: str, limit_hours: int = LATE_LIMIT_HOURS,
+                           base: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     configure(spark)
     loc = _locations(spark, "stream_late_quarantine", base)
-    stream = swipe_stream(spark, table_source(data_dir, "badge_swipes"))
+    stream = swipe_stream(spark, source, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("event_time").isNotNull()).distinct().persist()
