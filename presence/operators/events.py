@@ -60,11 +60,12 @@ def events_for_range(events: DataFrame, start: dt.date, end: dt.date) -> DataFra
     hi = day_start(F.lit(end + dt.timedelta(days=1)))
     t = F.col("event_time")
     inside = events.where((t >= lo) & (t < hi)).select(*EVENT_COLUMNS)
-    before = (events.where(t < lo).groupBy("badge_id")
-              .agg(F.max(_event_struct()).alias("e")))
-    after = (events.where(t >= hi).groupBy("badge_id")
-             .agg(F.min(_event_struct()).alias("e")))
-    edges = before.unionByName(after).select(
+    # One partial aggregate finds both boundary events of every badge.
+    bounds = (events.where((t < lo) | (t >= hi)).groupBy("badge_id")
+              .agg(F.max(F.when(t < lo, _event_struct())).alias("before"),
+                   F.min(F.when(t >= hi, _event_struct())).alias("after")))
+    edges = bounds.select("badge_id", F.explode(F.array("before", "after")).alias("e")) \
+        .where(F.col("e").isNotNull()).select(
         F.col("e.id").alias("event_id"), "badge_id",
         F.col("e.time").alias("event_time"), F.col("e.type").alias("event_type"))
     return inside.unionByName(edges)

@@ -11,10 +11,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presence.operators.events import clean_events, with_neighbours
+from presence.operators.events import clean_events
+
+
+def activity_days(events: DataFrame) -> DataFrame:
+    """One row per badge and active day: the day's first and last event key
+    (time, id), and the badge's previous and next active days.
+
+    A partial aggregate reduces swipes to badge-days first, so the per-badge
+    window only ever sees one row per day the badge was active: its size is
+    bounded by the time span, not by how many swipes a card has.
+    """
+    key = F.struct("event_time", "event_id")
+    days = events.groupBy("badge_id", F.to_date("event_time").alias("date_id")).agg(
+        F.min(key).alias("first_key"), F.max(key).alias("last_key"))
+    by_day = Window.partitionBy("badge_id").orderBy("date_id")
+    return (days.withColumn("prev_day", F.lag("date_id").over(by_day))
+                .withColumn("next_day", F.lead("date_id").over(by_day)))
 
 
 def affected_days(all_events: DataFrame, late_ids: DataFrame,
@@ -24,16 +40,23 @@ def affected_days(all_events: DataFrame, late_ids: DataFrame,
     ``all_events`` holds every clean event (early and late); ``late_ids``
     the event_ids that arrived late.  For each late event, the days from its
     previous event's date to its next event's date (its own date where a
-    neighbour is missing) are affected.  The result is bounded by the range.
+    neighbour is missing) are affected.  The neighbours' dates come from the
+    badge-day summary: the previous event is on the same day when the day's
+    first event precedes the late one, else on the previous active day; the
+    next event likewise.  No badge's history is sorted.
     """
-    late = with_neighbours(all_events, previous=True).join(late_ids, "event_id", "left_semi")
-    first = F.to_date(F.coalesce("prev_time", "event_time"))
-    last = F.to_date(F.coalesce("next_time", "event_time"))
+    key = F.struct("event_time", "event_id")
+    late = (all_events.join(late_ids, "event_id", "left_semi")
+            .select("badge_id", F.to_date("event_time").alias("date_id"), key.alias("key")))
+    placed = late.join(activity_days(all_events), ["badge_id", "date_id"])
+    day = F.col("date_id")
+    first = F.when(F.col("first_key") < F.col("key"), day).otherwise(F.coalesce("prev_day", day))
+    last = F.when(F.col("last_key") > F.col("key"), day).otherwise(F.coalesce("next_day", day))
     lo = F.greatest(first, F.lit(start))
     hi = F.least(last, F.lit(end))
-    return (late.where(lo <= hi)
-                .select(F.explode(F.sequence(lo, hi)).alias("date_id"))
-                .distinct())
+    return (placed.where(lo <= hi)
+                  .select(F.explode(F.sequence(lo, hi)).alias("date_id"))
+                  .distinct())
 
 
 def split_by_ingestion(swipes: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:

@@ -57,3 +57,27 @@ def test_dense_keys_equal_row_number(spark, minutes):
     w = Window.orderBy("event_time", "event_id")
     want = {r.event_id: r.s for r in df.select("event_id", F.row_number().over(w).alias("s")).collect()}
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(EVENT, min_size=2, max_size=50), st.data())
+def test_affected_days_equal_neighbour_dates(spark, events, data):
+    from presence.operators.late import affected_days
+    df = _frame(spark, events)
+    late = data.draw(st.sets(st.integers(min_value=1, max_value=len(events)), min_size=1))
+    late_ids = spark.createDataFrame([(i,) for i in late], "event_id long")
+    lo, hi = BASE.date() - dt.timedelta(days=1), BASE.date() + dt.timedelta(days=5)
+    got = sorted(r.date_id for r in affected_days(df, late_ids, lo, hi).collect())
+    w = Window.partitionBy("badge_id").orderBy("event_time", "event_id")
+    rows = df.select("event_id", "event_time", F.lag("event_time").over(w).alias("p"),
+                     F.lead("event_time").over(w).alias("n")).collect()
+    want = set()
+    for r in rows:
+        if r.event_id in late:
+            a = (r.p or r.event_time).date()
+            b = (r.n or r.event_time).date()
+            d = max(a, lo)
+            while d <= min(b, hi):
+                want.add(d)
+                d += dt.timedelta(days=1)
+    assert got == sorted(want)
