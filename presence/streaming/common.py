@@ -29,19 +29,27 @@ def table_source(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
-def stored_events(spark: SparkSession, table: str) -> DataFrame | None:
-    """Events already in the stream's event table, or None before the first batch."""
+def stored_events(spark: SparkSession, table: str, days: list | None = None) -> DataFrame | None:
+    """Events already in the stream's event table (only the given event dates,
+    read by partition pruning), or None before the first batch."""
     if not table_exists(spark, table):
         return None
-    return spark.read.parquet(table).select("event_id", "badge_id", "event_time", "event_type",
-                                            "ingested_at")
+    stored = spark.read.parquet(table)
+    if days is not None:
+        stored = stored.where(F.col("event_date").isin(*days))
+    return stored.select("event_id", "badge_id", "event_time", "event_type", "ingested_at")
 
 
-def with_stored(spark: SparkSession, table: str, batch_events: DataFrame) -> DataFrame:
-    """Batch events together with the stored ones, one row per event_id."""
-    stored = stored_events(spark, table)
+def with_stored(spark: SparkSession, table: str, batch_events: DataFrame,
+                days: list | None = None, unique: bool = True) -> DataFrame:
+    """Batch events together with the stored ones (of ``days`` when given).
+
+    With ``unique`` the result holds one row per event_id; consumers that
+    are unaffected by copies can skip that shuffle over the stored events.
+    """
+    stored = stored_events(spark, table, days)
     both = batch_events if stored is None else stored.unionByName(batch_events)
-    return both.distinct()
+    return both.distinct() if unique else both
 
 
 def append_events(events: DataFrame, table: str) -> None:

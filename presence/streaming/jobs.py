@@ -48,7 +48,9 @@ def strict_fact_batch_writer(events_table: str, fact_table: str, start: dt.date,
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = valid_swipe_rows(batch).persist()
-        events = with_stored(spark, events_table, rows)
+        # Both consumers below are unaffected by copies (min/max summaries and
+        # a de-duplicating fact builder), so stored events are not re-shuffled.
+        events = with_stored(spark, events_table, rows, unique=False)
         changed = affected_days(events.select(*EVENT_COLS), rows.select("event_id"), start, end)
         days = sorted(r.date_id for r in changed.collect())
         if days:
@@ -133,7 +135,8 @@ def stream_hourly_counts(spark: SparkSession, source: str, base: str | None = No
         rows = valid_swipe_rows(batch).persist()
         days = sorted(r.d for r in rows.select(F.to_date("event_time").alias("d")).distinct().collect())
         if days:
-            events = with_stored(spark_, loc["events"], rows).where(F.to_date("event_time").isin(*days))
+            events = with_stored(spark_, loc["events"], rows, days=days).where(
+                F.to_date("event_time").isin(*days))
             counts = hourly_counts(events).withColumn("date_id", F.to_date("window_start"))
             replace_days(counts, loc["output"], days[0], days[-1], key_col="window_start",
                          only_days=days)
