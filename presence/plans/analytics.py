@@ -203,3 +203,29 @@ def sessions_to_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild an event log from the session list: an IN and an OUT per session."""
     sessions = session_list(_swipes(spark, data_dir), read_table(spark, data_dir, "teachers"))
     return sessions_to_events(sessions)
+
+
+def badge_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per badge and day with swipes: first and last swipe, swipes,
+    entries and exits (one per event_id).  The compact daily summary that
+    monitoring reads instead of the raw log."""
+    events = clean_events(_swipes(spark, data_dir))
+    return events.groupBy("badge_id", F.to_date("event_time").alias("day")).agg(
+        F.min("event_time").alias("first_swipe"), F.max("event_time").alias("last_swipe"),
+        F.count(F.lit(1)).alias("swipes"),
+        F.count_if(F.col("event_type") == "IN").alias("ins"),
+        F.count_if(F.col("event_type") == "OUT").alias("outs"))
+
+
+def entries_by_hour_of_day(spark: SparkSession, data_dir: str,
+                           start: dt.date = TERM[0], end: dt.date = TERM[1]) -> DataFrame:
+    """The daily rhythm over the term: per clock hour of the day (0-23),
+    entries, exits and distinct badges swiping in that hour on any day."""
+    events = clean_events(_swipes(spark, data_dir)).where(
+        F.to_date("event_time").between(F.lit(start), F.lit(end)))
+    per_badge = events.groupBy(F.hour("event_time").alias("hour_of_day"), "badge_id").agg(
+        F.count_if(F.col("event_type") == "IN").alias("ins"),
+        F.count_if(F.col("event_type") == "OUT").alias("outs"))
+    return per_badge.groupBy("hour_of_day").agg(
+        F.sum("ins").alias("entries"), F.sum("outs").alias("exits"),
+        F.count(F.lit(1)).alias("badges")).orderBy("hour_of_day")

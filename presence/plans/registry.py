@@ -74,6 +74,8 @@ JOBS: dict[str, Job] = {
     "person_attendance_profile": analytics.person_attendance_profile,
     "sample_swipes_by_day_type": analytics.sample_swipes_by_day_type,
     "sessions_to_swipes": analytics.sessions_to_swipes,
+    "badge_activity_days": analytics.badge_activity_days,
+    "entries_by_hour_of_day": analytics.entries_by_hour_of_day,
     "ingest_badge_swipes": ingest.ingest_badge_swipes,
     "ingest_text_swipes": ingest.ingest_text_swipes,
     "combined_sites_daily_attendance": ingest.combined_sites_daily_attendance,
