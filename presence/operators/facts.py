@@ -2,8 +2,8 @@
 
 * strict   - only IN followed by OUT, split at midnight (daily load)
 * imputed  - also closes exit-less sessions at midnight and marks empty days
-             (weekly load); ``literal=True`` keeps the original query's leak of
-             zero or negative pieces into later days
+             (weekly load); ``literal=True`` also puts zero or negative pieces
+             of an open session on later days up to its next swipe
 * envelope - last OUT minus first IN of each day
 * monthly  - IN to the next swipe of any kind, booked to the IN's month
 
@@ -88,8 +88,8 @@ def imputed_pieces(paired: DataFrame, start: dt.date, end: dt.date,
     is_open = ~has_next | (F.col("next_type").isNotNull() & (F.col("next_type") != "OUT"))
     in_day = F.to_date("event_time")
     if literal:
-        # The original query also joins an open session with a later next
-        # event to every day up to that event's date.
+        # Literal mode also spreads an open session with a later next event
+        # over every day up to that event's date.
         last_day = F.when(is_open & ~has_next, in_day).otherwise(F.to_date("next_time"))
     else:
         last_day = F.when(is_open, in_day).otherwise(F.to_date("next_time"))

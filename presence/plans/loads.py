@@ -69,8 +69,9 @@ def weekly_attendance_imputed(spark: SparkSession, data_dir: str,
 def weekly_attendance_imputed_literal(spark: SparkSession, data_dir: str,
                                       ds: dt.date = dt.date(2024, 11, 3),
                                       table: str | None = None) -> DataFrame:
-    """The weekly load as the original query behaves: open sessions also leak
-    zero or negative pieces into the days up to their next event."""
+    """The weekly load in literal mode: an open session followed by a later
+    non-exit swipe also puts a zero or negative piece on every day up to that
+    swipe, for comparison with loads that behave this way."""
     return weekly_attendance_imputed(spark, data_dir, ds, table, literal=True)
 
 
