@@ -8,12 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presence.functions.sampling import uniform_draw
 from presence.functions.time import (
-    MICROS_PER_HOUR, day_of_week, hour_bucket, micros_between,
+    MICROS_PER_HOUR, hour_bucket, micros_between,
 )
 from presence.operators import dimensions as D
 from presence.operators.events import clean_events, valid_events, with_next_event
+from presence.operators.reshape import sample_by_day_type, sessions_to_events
 from presence.operators.facts import (
     envelope_daily_fact, imputed_daily_fact, monthly_fact_rows, session_list,
     strict_daily_fact, NO_ATTENDANCE,
@@ -23,7 +23,6 @@ from presence.session import configure
 from presence.sources.tables import read_table
 
 EPOCH = dt.datetime(1970, 1, 1)
-DAY_TYPE_RATES = {"weekday": 0.9, "saturday": 0.5, "sunday": 0.0}
 
 
 def _swipes(spark, data_dir):
@@ -169,19 +168,6 @@ def person_attendance_profile(spark: SparkSession, data_dir: str,
         "first_day", "last_day")
 
 
-def sample_by_day_type(events: DataFrame, rates: dict[str, float] = DAY_TYPE_RATES) -> DataFrame:
-    """Keep rows whose repeatable draw falls below their weekday's rate.
-
-    The draw depends only on event_id, so copies of an event are kept or
-    dropped together and the sample never changes between runs.
-    """
-    dow = day_of_week("event_time")
-    rate = (F.when(dow == 0, F.lit(rates["sunday"]))
-             .when(dow == 6, F.lit(rates["saturday"]))
-             .otherwise(F.lit(rates["weekday"])))
-    return events.where(uniform_draw(F.col("event_id")) < rate)
-
-
 def sample_swipes_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of swipes: 90% of weekdays, 50% of Saturdays, no Sundays."""
     swipes = _swipes(spark, data_dir).where(F.col("event_time").isNotNull())
@@ -189,16 +175,6 @@ def sample_swipes_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("event_id", "badge_id", "event_time", "event_type").distinct()
 
 
-def sessions_to_events(sessions: DataFrame) -> DataFrame:
-    """Each session interval becomes an IN row and an OUT row (one scan, no shuffle)."""
-    pair = F.array(
-        F.struct(F.col("event_id").alias("session_id"), "badge_id",
-                 F.col("in_time").alias("event_time"), F.lit("IN").alias("event_type")),
-        F.struct(F.col("event_id").alias("session_id"), "badge_id",
-                 F.col("out_time").alias("event_time"), F.lit("OUT").alias("event_type")))
-    return sessions.select(F.inline(pair))
-
-
 def sessions_to_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild an event log from the session list: an IN and an OUT per session."""
     sessions = session_list(_swipes(spark, data_dir), read_table(spark, data_dir, "teachers"))

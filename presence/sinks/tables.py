@@ -97,3 +97,15 @@ def append_absent(df: DataFrame, path: str, key: list[str],
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+
+
+def register_table(spark: SparkSession, name: str, path: str, partition_by: str | None = None) -> None:
+    """Name a written Parquet table in the session catalog for SQL users.
+
+    Creates an external table over ``path`` unless the name exists (schema and
+    partition columns are read from the files), and picks up partitions
+    written since.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

@@ -42,3 +42,22 @@ def test_placeholders(spark):
 def test_long_keys_are_not_cut(spark):
     keys = spark.createDataFrame([(1234567,)], "n long")
     assert placeholder_students(keys).first().badge_id == "BADGE1234567"
+
+
+def test_expand_by_count_and_sessions_to_events(spark):
+    from presence.operators.reshape import expand_by_count, sessions_to_events
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", None)], "k string, n int")
+    assert sorted((r.k, r.copy) for r in expand_by_count(df, "n").collect()) == [("a", 1), ("a", 2), ("a", 3)]
+    s = spark.createDataFrame([(7, "B1", dt.datetime(2026, 1, 5, 9), dt.datetime(2026, 1, 5, 17))],
+                              "event_id long, badge_id string, in_time timestamp_ntz, out_time timestamp_ntz")
+    rows = sorted(tuple(r) for r in sessions_to_events(s).collect())
+    assert rows == [(7, "B1", dt.datetime(2026, 1, 5, 9), "IN"), (7, "B1", dt.datetime(2026, 1, 5, 17), "OUT")]
+
+
+def test_register_table_exposes_partitions(spark, tmp_path):
+    from presence.sinks.tables import register_table, replace_days
+    path = str(tmp_path / "fact")
+    df = spark.createDataFrame([("B1", dt.date(2026, 1, 5), 1.0)], "badge_id string, date_id date, h double")
+    replace_days(df, path, dt.date(2026, 1, 5), dt.date(2026, 1, 6))
+    register_table(spark, "registered_fact_check", path, partition_by="date_id")
+    assert spark.sql("SELECT count(*) FROM registered_fact_check WHERE badge_id IS NOT NULL").first()[0] == 1
