@@ -88,3 +88,12 @@ def hour_bucket(ts: str | Column) -> Column:
     t = _col(ts)
     days = F.datediff(F.to_date(t), F.lit(EPOCH_DAY)).cast("long")
     return days * F.lit(24) + F.hour(t).cast("long")
+
+
+def minute_bucket(ts: str | Column, minutes: int) -> Column:
+    """Index of the ``minutes``-wide time slice holding ``ts``, counted from
+    1970-01-01 00:00 (slices align to midnight when ``minutes`` divides a day)."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit(EPOCH_DAY)).cast("long")
+    minute_of_day = (F.hour(t) * 60 + F.minute(t)).cast("long")
+    return F.floor((days * F.lit(1440) + minute_of_day) / F.lit(minutes)).cast("long")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presence.functions.time import day_start, hour_bucket
+from presence.functions.time import day_start, hour_bucket, minute_bucket
 
 EVENT_COLUMNS = ["event_id", "badge_id", "event_time", "event_type"]
 
@@ -71,7 +71,8 @@ def events_for_range(events: DataFrame, start: dt.date, end: dt.date) -> DataFra
     return inside.unionByName(edges)
 
 
-def with_neighbours(events: DataFrame, previous: bool = False) -> DataFrame:
+def with_neighbours(events: DataFrame, previous: bool = False,
+                    bucket_minutes: int = 60) -> DataFrame:
     """Add ``next_id``, ``next_time``, ``next_type`` (and ``prev_*``) per event.
 
     ``events`` must hold one row per event_id.  A plain window partitioned by
@@ -89,8 +90,12 @@ def with_neighbours(events: DataFrame, previous: bool = False) -> DataFrame:
        window stays small however many swipes one card has.
 
     The result equals lead()/lag() over the badge ordered by (time, id).
+    ``bucket_minutes`` sets the slice width: finer slices spread a card that
+    swipes very densely over more tasks, at the cost of more boundary rows.
     """
-    bucketed = events.withColumn("_bucket", hour_bucket("event_time"))
+    bucket = hour_bucket("event_time") if bucket_minutes == 60 else \
+        minute_bucket("event_time", bucket_minutes)
+    bucketed = events.withColumn("_bucket", bucket)
     in_bucket = Window.partitionBy("badge_id", "_bucket").orderBy("event_time", "event_id")
     local = bucketed.withColumn("_next", F.lead(_event_struct()).over(in_bucket)) \
                     .withColumn("_prev", F.lag(_event_struct()).over(in_bucket))
@@ -116,9 +121,9 @@ def with_neighbours(events: DataFrame, previous: bool = False) -> DataFrame:
     return both.select(*cols)
 
 
-def with_next_event(events: DataFrame) -> DataFrame:
+def with_next_event(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Add the successor's ``next_id``, ``next_time`` and ``next_type``."""
-    return with_neighbours(events, previous=False)
+    return with_neighbours(events, previous=False, bucket_minutes=bucket_minutes)
 
 
 def role_flag(df: DataFrame, teachers: DataFrame, label_teacher: str = "teacher",
