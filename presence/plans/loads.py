@@ -157,7 +157,7 @@ def daily_attendance_envelope(spark: SparkSession, data_dir: str,
     configure(spark)
     table = table or table_location(spark, "fact_attendance_envelope")
     fact = envelope_daily_fact(read_table(spark, data_dir, "badge_swipes"))
-    full_refresh(fact.repartition("date_id"), table, partition_by="date_id")
+    full_refresh(fact, table, partition_by="date_id")
     return spark.read.parquet(table).select(*DAILY_FACT_COLUMNS)
 
 

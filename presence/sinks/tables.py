@@ -46,15 +46,23 @@ def replace_days(df: DataFrame, path: str, start: dt.date, end: dt.date,
         if field.name != date_col:
             markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
     out = rows.unionByName(markers.select(*rows.columns))
-    # One task per day keeps each partition in one file; fact rows are at most
-    # one per person and day, so a day is small even when swipes are skewed.
-    (out.repartition(date_col)
+    (by_partition(out, date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path))
 
 
+def by_partition(df: DataFrame, col: str) -> DataFrame:
+    """Group rows by a partition column before a partitioned write.
+
+    The rebalance hint lets adaptive execution write about one file per
+    partition value while still splitting a value that holds a large share of
+    the rows over several tasks, instead of one file per task and value.
+    """
+    return df.hint("rebalance", col)
+
+
 def read_day_table(spark: SparkSession, path: str, key_col: str = "badge_id") -> DataFrame:
     """Rows of a day-partitioned table, without day markers."""
     return spark.read.parquet(path).where(F.col(key_col).isNotNull())
@@ -67,6 +75,8 @@ def loaded_days(spark: SparkSession, path: str, date_col: str = "date_id") -> Da
 
 def full_refresh(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Empty the table and load ``df`` (overwrite of the whole location)."""
+    if partition_by:
+        df = by_partition(df, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -93,6 +103,8 @@ def append_absent(df: DataFrame, path: str, key: list[str],
     if table_exists(spark, path):
         existing = spark.read.parquet(path).select(*key)
         new = df.join(existing, key, "left_anti")
+    if partition_by:
+        new = by_partition(new, partition_by)
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
