@@ -66,7 +66,20 @@ def strict_pieces(paired: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 def strict_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date,
                       keep_micros: bool = False) -> DataFrame:
     """Strict daily fact for days ``start``..``end`` (both included)."""
-    pieces = strict_pieces(paired_events_for_range(swipes, start, end), start, end)
+    return strict_fact_from_paired(paired_events_for_range(swipes, start, end), start, end,
+                                   keep_micros)
+
+
+def strict_fact_from_range_events(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Strict daily fact from events already reduced to a range: the range's
+    events plus each badge's boundary events (copies allowed)."""
+    cols = ["event_id", "badge_id", "event_time", "event_type"]
+    return strict_fact_from_paired(with_next_event(one_per_event(events.select(*cols))), start, end)
+
+
+def strict_fact_from_paired(paired: DataFrame, start: dt.date, end: dt.date,
+                            keep_micros: bool = False) -> DataFrame:
+    pieces = strict_pieces(paired, start, end)
     agg = pieces.groupBy("badge_id", "date_id").agg(
         F.sum("micros").alias("total_micros"),
         F.count(F.lit(1)).alias("total_sessions"),

@@ -17,41 +17,58 @@ from pyspark.sql import functions as F
 from presence.operators.events import clean_events
 
 
-def activity_days(events: DataFrame) -> DataFrame:
-    """One row per badge and active day: the day's first and last event key
-    (time, id), and the badge's previous and next active days.
+def event_key() -> F.Column:
+    """Sort key of an event on its badge's timeline, carrying its type."""
+    return F.struct("event_time", "event_id", "event_type")
 
-    A partial aggregate reduces swipes to badge-days first, so the per-badge
-    window only ever sees one row per day the badge was active: its size is
-    bounded by the time span, not by how many swipes a card has.
+
+def day_summary(events: DataFrame) -> DataFrame:
+    """One row per badge and active day with the day's first and last event.
+
+    A partial aggregate, so a card with a huge share of all swipes still
+    collapses to one row per day before any shuffle.  Summaries of disjoint
+    or overlapping event sets merge with :func:`merge_day_summaries`.
+    """
+    return events.groupBy("badge_id", F.to_date("event_time").alias("date_id")).agg(
+        F.min(event_key()).alias("first_event"), F.max(event_key()).alias("last_event"))
+
+
+def merge_day_summaries(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("badge_id", "date_id").agg(
+        F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"))
+
+
+def activity_days(summary: DataFrame) -> DataFrame:
+    """Add each badge's previous and next active day to a day summary.
+
+    The per-badge window sees one row per day the badge was active: its
+    size is bounded by the time span, not by how many swipes a card has.
     """
-    key = F.struct("event_time", "event_id")
-    days = events.groupBy("badge_id", F.to_date("event_time").alias("date_id")).agg(
-        F.min(key).alias("first_key"), F.max(key).alias("last_key"))
     by_day = Window.partitionBy("badge_id").orderBy("date_id")
-    return (days.withColumn("prev_day", F.lag("date_id").over(by_day))
-                .withColumn("next_day", F.lead("date_id").over(by_day)))
+    return (summary.withColumn("prev_day", F.lag("date_id").over(by_day))
+                   .withColumn("next_day", F.lead("date_id").over(by_day)))
 
 
 def affected_days(all_events: DataFrame, late_ids: DataFrame,
-                  start: dt.date, end: dt.date) -> DataFrame:
+                  start: dt.date, end: dt.date, summary: DataFrame | None = None) -> DataFrame:
     """Distinct (date_id) in start..end that late events can change.
 
-    ``all_events`` holds every clean event (early and late); ``late_ids``
-    the event_ids that arrived late.  For each late event, the days from its
-    previous event's date to its next event's date (its own date where a
-    neighbour is missing) are affected.  The neighbours' dates come from the
-    badge-day summary: the previous event is on the same day when the day's
-    first event precedes the late one, else on the previous active day; the
-    next event likewise.  No badge's history is sorted.
+    ``all_events`` holds every clean event (early and late) or, when
+    ``summary`` (the day summary of all events) is given, at least the late
+    ones; ``late_ids`` the event_ids that arrived late.  For each late event,
+    the days from its previous event's date to its next event's date (its
+    own date where a neighbour is missing) are affected.  The neighbours'
+    dates come from the day summary: the previous event is on the same day
+    when the day's first event precedes the late one, else on the previous
+    active day; the next event likewise.  No badge's history is sorted.
     """
-    key = F.struct("event_time", "event_id")
     late = (all_events.join(late_ids, "event_id", "left_semi")
-            .select("badge_id", F.to_date("event_time").alias("date_id"), key.alias("key")))
-    placed = late.join(activity_days(all_events), ["badge_id", "date_id"])
+            .select("badge_id", F.to_date("event_time").alias("date_id"), event_key().alias("key")))
+    days = activity_days(summary if summary is not None else day_summary(all_events))
+    placed = late.join(days, ["badge_id", "date_id"])
     day = F.col("date_id")
-    first = F.when(F.col("first_key") < F.col("key"), day).otherwise(F.coalesce("prev_day", day))
-    last = F.when(F.col("last_key") > F.col("key"), day).otherwise(F.coalesce("next_day", day))
+    first = F.when(F.col("first_event") < F.col("key"), day).otherwise(F.coalesce("prev_day", day))
+    last = F.when(F.col("last_event") > F.col("key"), day).otherwise(F.coalesce("next_day", day))
     lo = F.greatest(first, F.lit(start))
     hi = F.least(last, F.lit(end))
     return (placed.where(lo <= hi)
@@ -59,6 +76,19 @@ def affected_days(all_events: DataFrame, late_ids: DataFrame,
                   .distinct())
 
 
+def boundary_events(summary: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per badge, the last event before ``start`` and the first after ``end``,
+    read from a day summary instead of the event log."""
+    bounds = (summary.where((F.col("date_id") < F.lit(start)) | (F.col("date_id") > F.lit(end)))
+              .groupBy("badge_id").agg(
+                  F.max(F.when(F.col("date_id") < F.lit(start), F.col("last_event"))).alias("before"),
+                  F.min(F.when(F.col("date_id") > F.lit(end), F.col("first_event"))).alias("after")))
+    return (bounds.select("badge_id", F.explode(F.array("before", "after")).alias("e"))
+            .where(F.col("e").isNotNull())
+            .select(F.col("e.event_id").alias("event_id"), "badge_id",
+                    F.col("e.event_time").alias("event_time"), F.col("e.event_type").alias("event_type")))
+
+
 def split_by_ingestion(swipes: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(early, late) swipes by ``ingested_at`` before / at-or-after ``cutoff``."""
     c = F.lit(cutoff).cast("timestamp_ntz")

@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presence.functions.time import MICROS_PER_HOUR, hour_bucket, micros_between
-from presence.operators.facts import strict_daily_fact
-from presence.operators.late import affected_days
+from presence.operators.facts import strict_fact_from_range_events
+from presence.operators.late import affected_days, boundary_events, day_summary, merge_day_summaries
 from presence.plans.loads import TERM
 from presence.session import configure, table_location
-from presence.sinks.tables import append_absent, full_refresh, read_day_table, replace_days
+from presence.sinks.tables import (
+    append_absent, full_refresh, read_day_table, replace_days, table_exists,
+)
 from presence.schemas import DAILY_FACT_COLUMNS
 from presence.streaming.common import (
-    append_events, run_until_drained, swipe_stream, table_source, valid_swipe_rows, with_stored,
+    append_events, run_until_drained, stored_events, swipe_stream, table_source, valid_swipe_rows,
+    with_stored,
 )
 
 EVENT_COLS = ["event_id", "badge_id", "event_time", "event_type"]
@@ -34,7 +37,7 @@ EPOCH = dt.datetime(1970, 1, 1)
 
 def _locations(spark: SparkSession, name: str, base: str | None) -> dict[str, str]:
     base = base or table_location(spark, name)
-    return {k: f"{base}/{k}" for k in ("checkpoint", "events", "output", "quarantine")}
+    return {k: f"{base}/{k}" for k in ("checkpoint", "events", "output", "quarantine", "summary")}
 
 
 def _start(stream: DataFrame, process, checkpoint: str, output_mode: str = "append"):
@@ -42,20 +45,49 @@ def _start(stream: DataFrame, process, checkpoint: str, output_mode: str = "appe
             .foreachBatch(process).trigger(availableNow=True).start())
 
 
-def strict_fact_batch_writer(events_table: str, fact_table: str, start: dt.date, end: dt.date):
-    """foreachBatch body keeping the strict daily fact current."""
+def strict_fact_batch_writer(events_table: str, fact_table: str, start: dt.date, end: dt.date,
+                             summary_table: str):
+    """foreachBatch body keeping the strict daily fact current.
+
+    Per batch, work is bounded by the days the batch touches: the batch is
+    merged into a per-badge-day summary (only its months are rewritten); the
+    summary gives the days the new events can change and each badge's
+    boundary events; raw events are read only for those days' date range
+    (partition pruning).  Every step is safe to replay.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = valid_swipe_rows(batch).persist()
-        # Both consumers below are unaffected by copies (min/max summaries and
-        # a de-duplicating fact builder), so stored events are not re-shuffled.
-        events = with_stored(spark, events_table, rows, unique=False)
-        changed = affected_days(events.select(*EVENT_COLS), rows.select("event_id"), start, end)
+        touched = sorted(r.d for r in rows.select(F.to_date("event_time").alias("d")).distinct().collect())
+        if not touched:
+            rows.unpersist()
+            return
+        # The summary is partitioned by month: a batch rewrites the summary
+        # rows of the months it touches, one small row per badge and day.
+        months = sorted({d.replace(day=1) for d in touched})
+        merged = day_summary(rows)
+        if table_exists(spark, summary_table):
+            stored = read_day_table(spark, summary_table).where(F.col("month_id").isin(*months)) \
+                .drop("month_id")
+            merged = merge_day_summaries(stored.unionByName(merged))
+        merged = merged.withColumn("month_id", F.trunc("date_id", "month"))
+        replace_days(merged, summary_table, months[0], months[-1], date_col="month_id",
+                     only_days=months)
+        summary = read_day_table(spark, summary_table).drop("month_id")
+        changed = affected_days(rows.select(*EVENT_COLS), rows.select("event_id"), start, end, summary)
         days = sorted(r.date_id for r in changed.collect())
         if days:
-            fact = strict_daily_fact(events, days[0], days[-1])
-            replace_days(fact, fact_table, days[0], days[-1], only_days=days)
+            lo, hi = days[0], days[-1]
+            window = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+            stored = stored_events(spark, events_table, window)
+            inside = rows.select(*EVENT_COLS, "ingested_at").where(
+                F.to_date("event_time").between(F.lit(lo), F.lit(hi)))
+            if stored is not None:
+                inside = stored.unionByName(inside)
+            events = inside.select(*EVENT_COLS).unionByName(boundary_events(summary, lo, hi))
+            fact = strict_fact_from_range_events(events, lo, hi)
+            replace_days(fact, fact_table, lo, hi, only_days=days)
         append_events(rows, events_table)
         rows.unpersist()
 
@@ -76,8 +108,8 @@ def stream_strict_fact(spark: SparkSession, source: str, start: dt.date = TERM[0
     configure(spark)
     loc = _locations(spark, "stream_daily_strict", base)
     stream = swipe_stream(spark, source, max_files_per_trigger)
-    run_until_drained(_start(stream, strict_fact_batch_writer(loc["events"], loc["output"], start, end),
-                             loc["checkpoint"]))
+    writer = strict_fact_batch_writer(loc["events"], loc["output"], start, end, loc["summary"])
+    run_until_drained(_start(stream, writer, loc["checkpoint"]))
     return read_day_table(spark, loc["output"]).where(
         F.col("date_id").between(F.lit(start), F.lit(end))).select(*DAILY_FACT_COLUMNS)
 
