@@ -96,13 +96,19 @@ def append_absent(df: DataFrame, path: str, key: list[str],
     """Append rows whose key is not yet in the table (existing rows win).
 
     ``df`` must hold one row per key.  Rerunning with the same input appends
-    nothing, so a stopped load can simply be run again.
+    nothing, so a stopped load can simply be run again.  When the partition
+    column is part of the key, only the partitions the new rows fall in are
+    read for the comparison (their values are a bounded, collected set), so
+    a small batch does not read the whole table.
     """
     spark = df.sparkSession
     new = df
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*key)
-        new = df.join(existing, key, "left_anti")
+        existing = spark.read.parquet(path)
+        if partition_by and partition_by in key:
+            values = [r[0] for r in df.select(partition_by).distinct().collect()]
+            existing = existing.where(F.col(partition_by).isin(*values))
+        new = df.join(existing.select(*key), key, "left_anti")
     if partition_by:
         new = by_partition(new, partition_by)
     writer = new.write.mode("append")

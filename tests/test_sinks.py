@@ -90,3 +90,14 @@ def test_constraint_counts(spark):
     got = {r.rule: r.violations for r in violation_counts(spark.createDataFrame(rows, C.BADGE_SWIPES)).collect()}
     assert got == {"primary_key_event_id": 1, "not_null_badge_id": 1,
                    "not_null_event_time": 1, "check_event_type": 1}
+
+
+def test_append_absent_reads_only_touched_partitions(spark):
+    table = _fresh("events")
+    schema = "event_id long, event_date date, v string"
+    first = spark.createDataFrame([(1, C.d(5), "a"), (2, C.d(6), "b")], schema)
+    append_absent(first, table, ["event_date", "event_id"], partition_by="event_date")
+    again = spark.createDataFrame([(2, C.d(6), "b"), (3, C.d(6), "c")], schema)
+    append_absent(again, table, ["event_date", "event_id"], partition_by="event_date")
+    append_absent(again, table, ["event_date", "event_id"], partition_by="event_date")
+    assert sorted(r.event_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
