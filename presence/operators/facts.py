@@ -122,7 +122,14 @@ def imputed_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date,
     A day with no pieces gets one ``NO_ATTENDANCE`` row (0 hours, 0 sessions,
     NULL times, mean 0).
     """
-    pieces = imputed_pieces(paired_events_for_range(swipes, start, end), start, end, literal)
+    return imputed_fact_from_paired(paired_events_for_range(swipes, start, end), start, end,
+                                    literal, keep_micros)
+
+
+def imputed_fact_from_paired(paired: DataFrame, start: dt.date, end: dt.date,
+                             literal: bool = False, keep_micros: bool = False) -> DataFrame:
+    """Imputed daily fact from events already paired with their successors."""
+    pieces = imputed_pieces(paired, start, end, literal)
     nonzero = F.col("micros") != 0
     agg = pieces.groupBy("badge_id", "date_id").agg(
         F.sum("micros").alias("total_micros"),
@@ -139,7 +146,7 @@ def imputed_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date,
                    F.lit(0.0)).alias("avg_session_hours"),
         "total_micros",
     )
-    spark = swipes.sparkSession
+    spark = paired.sparkSession
     # Days of the range are a bounded set (the range length), so broadcasting
     # them is safe whatever the data volume.
     spine = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date_id"))
@@ -197,7 +204,11 @@ def monthly_fact_rows(swipes: DataFrame, teachers: DataFrame) -> DataFrame:
     Sessions are aggregated per (badge, month) before the teacher lookup, so
     the join sees one row per person-month rather than one per session.
     """
-    paired = with_next_event(clean_events(swipes))
+    return monthly_fact_from_paired(with_next_event(clean_events(swipes)), teachers)
+
+
+def monthly_fact_from_paired(paired: DataFrame, teachers: DataFrame) -> DataFrame:
+    """Monthly fact rows from events already paired with their successors."""
     sessions = paired.where((F.col("event_type") == "IN") & F.col("next_id").isNotNull())
     agg = (sessions.withColumn("micros", micros_between("event_time", "next_time"))
                    .groupBy("badge_id", F.year("event_time").alias("year"),

@@ -15,8 +15,8 @@ from presence.operators import dimensions as D
 from presence.operators.events import clean_events, valid_events, with_next_event
 from presence.operators.reshape import sample_by_day_type, sessions_to_events
 from presence.operators.facts import (
-    envelope_daily_fact, imputed_daily_fact, monthly_fact_rows, session_list,
-    strict_daily_fact, NO_ATTENDANCE,
+    NO_ATTENDANCE, envelope_daily_fact, imputed_fact_from_paired, monthly_fact_from_paired,
+    paired_events_for_range, session_list, strict_daily_fact, strict_fact_from_paired,
 )
 from presence.plans.loads import TERM
 from presence.session import configure
@@ -111,14 +111,19 @@ def attendance_policy_comparison(spark: SparkSession, data_dir: str,
                          cols["strict"].alias("strict"), cols["imputed"].alias("imputed"),
                          cols["envelope"].alias("envelope"), null_hours.alias("monthly"))
 
-    strict = _range_months(strict_daily_fact(swipes, start, end, keep_micros=True), "date_id")
-    imputed = _range_months(imputed_daily_fact(swipes, start, end, keep_micros=True)
+    # One pairing plan serves three policies (Spark reuses its shuffles):
+    # events of the range widened to whole months, plus each badge's boundary
+    # events, pair exactly for every session starting in those months.
+    first_day = start.replace(day=1)
+    last_day = (end.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    paired = paired_events_for_range(swipes, first_day, last_day)
+    strict = _range_months(strict_fact_from_paired(paired, start, end, keep_micros=True), "date_id")
+    imputed = _range_months(imputed_fact_from_paired(paired, start, end, keep_micros=True)
                             .where(F.col("badge_id") != NO_ATTENDANCE), "date_id")
     envelope = _range_months(envelope_daily_fact(swipes, keep_micros=True)
                              .where(F.col("date_id").between(F.lit(start), F.lit(end))), "date_id")
-    ym = F.col("year") * 100 + F.col("month")
-    monthly = monthly_fact_rows(swipes, teachers).where(
-        ym.between(start.year * 100 + start.month, end.year * 100 + end.month)).select(
+    in_months = F.to_date("event_time").between(F.lit(first_day), F.lit(last_day))
+    monthly = monthly_fact_from_paired(paired.where(in_months), teachers).select(
         "badge_id", "year", "month", null_micros.alias("strict"), null_micros.alias("imputed"),
         null_micros.alias("envelope"), F.col("total_hours").alias("monthly"))
     stacked = (stack(strict, "total_micros", "strict")
