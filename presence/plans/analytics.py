@@ -12,7 +12,7 @@ from presence.functions.time import (
     MICROS_PER_HOUR, hour_bucket, micros_between,
 )
 from presence.operators import dimensions as D
-from presence.operators.events import clean_events, valid_events, with_next_event
+from presence.operators.events import clean_events, valid_events
 from presence.operators.reshape import sample_by_day_type, sessions_to_events
 from presence.operators.facts import (
     NO_ATTENDANCE, envelope_daily_fact, imputed_fact_from_paired, monthly_fact_from_paired,
@@ -58,7 +58,9 @@ def hourly_occupancy(spark: SparkSession, data_dir: str,
     zero time.  Sessions are clipped to the range before they are exploded
     into hours, which bounds the fan-out by the range length.
     """
-    paired = with_next_event(clean_events(_swipes(spark, data_dir)))
+    # Only sessions overlapping the range matter: pair the range's events
+    # plus each badge's boundary events instead of all history.
+    paired = paired_events_for_range(_swipes(spark, data_dir), start, end)
     sessions = paired.where((F.col("event_type") == "IN") & (F.col("next_type") == "OUT")
                             & (micros_between("event_time", "next_time") > 0))
     lo = F.lit((start - EPOCH.date()).days * 24).cast("long")
