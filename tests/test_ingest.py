@@ -45,3 +45,19 @@ def test_text_rows_keep_parsed_time(spark):
         spark.createDataFrame(rows, "event_id long, badge_id string, event_time string, event_type string"))
     assert [(r.event_id, r.event_time) for r in valid.collect()] == [(1, dt.datetime(2024, 9, 1, 8, 5))]
     assert sorted(r.event_id for r in rejected.collect()) == [2, 3]
+
+
+def test_visit_across_both_sites_pairs(spark, tmp_path):
+    from presence.plans.ingest import combined_sites_daily_attendance
+    # Made-up rows: entry at the main building, exit through the annex.
+    main = spark.createDataFrame([(1, "BADGE000001", dt.datetime(2024, 10, 1, 9), "IN", dt.datetime(2024, 10, 1, 9))],
+                                 C.BADGE_SWIPES)
+    annex = spark.createDataFrame([(2, "BADGE000001", "2024-10-01 17:30", "OUT"),
+                                   (3, "BADGE000001", "01/10/2024 18:00", "IN")],
+                                  "event_id long, badge_id string, event_time string, event_type string")
+    main.write.parquet(str(tmp_path / "badge_swipes.parquet"))
+    annex.write.parquet(str(tmp_path / "swipe_exports.parquet"))
+    rows = combined_sites_daily_attendance(spark, str(tmp_path), dt.date(2024, 10, 1), dt.date(2024, 10, 2),
+                                           table=str(tmp_path / "fact")).collect()
+    assert [(r.badge_id, r.date_id, r.total_hours, r.total_sessions) for r in rows] == [
+        ("BADGE000001", dt.date(2024, 10, 1), 8.5, 1)]
