@@ -8,7 +8,9 @@ from presence.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores="*", shuffle_partitions=8, app_name="presence-tests")
+    warehouse = tempfile.mkdtemp(prefix="presence-warehouse-")
+    session = local_session(cores="*", shuffle_partitions=8, app_name="presence-tests",
+                            extra_conf={"spark.sql.warehouse.dir": warehouse})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="presence-test-"))
     yield session
