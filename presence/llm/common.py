@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def bounded_batches(spark: SparkSession) -> None:
     """Keep what reaches a Python worker at once small, however long the texts are."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -45,3 +48,25 @@ def shuffled_anew(df: DataFrame, *keys: str) -> DataFrame:
     the partition of a very frequent key.
     """
     return df.withColumns({k: F.bitwise_not(F.bitwise_not(k)) for k in keys})
+
+
+class Recent(dict):
+    """A table that computes missing values and remembers the recently used ones.
+
+    When it has ``size`` entries, they become the older half of the table and the
+    former older half is forgotten; what is used again and again thus stays.
+    """
+
+    def __init__(self, compute: Callable[[Any], Any], size: int = 250_000) -> None:
+        super().__init__()
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, key: Any) -> Any:
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(self) >= self.size:
+            self.older = self.copy()
+            self.clear()
+        self[key] = found
+        return found

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presence.llm.common import bounded_batches, read_documents
+from presence.llm.common import Recent, bounded_batches, read_documents
 
 #: Notices that software and texts commonly carry, by SPDX identifier.
 NOTICES = [
@@ -43,16 +43,6 @@ _WORD = re.compile(r"[^\W_]+")
 _MIX = np.random.default_rng(11).integers(1, 1 << 63, (2, 64), dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
-class WordHashes(dict):
-    """Maps a word to its hash; starts anew when it is full."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= 300_000:
-            self.clear()
-        found = self[word] = xxhash.xxh64_intdigest(word)
-        return found
-
-
 def shingle_hashes(words: np.ndarray, size: int = 5) -> np.ndarray:
     """A hash for every run of ``size`` words (given by their hashes)."""
     count = max(0, len(words) - size + 1)
@@ -79,7 +69,7 @@ class NoticeFinder:
     """Finds notices in texts."""
 
     def __init__(self, notices: list[tuple[str, str]], similarity: float, bands: int) -> None:
-        self.table, self.similarity, self.bands = WordHashes(), similarity, bands
+        self.table, self.similarity, self.bands = Recent(xxhash.xxh64_intdigest), similarity, bands
         self.notices = []
         for name, text in notices:
             shingles = np.unique(shingle_hashes(self._words(_WORD.findall(text.lower()))))

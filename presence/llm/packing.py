@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presence.llm.common import bounded_batches, read_documents, written
-from presence.llm.pieces import WordPieces, read_definition
+from presence.llm.pieces import read_definition, word_pieces
 from presence.operators.keys import dense_keys
 
 
@@ -98,7 +98,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id:
     names = ["piece", "start", "length", "ids_crc32"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = WordPieces(definition.value)
+        pieces = word_pieces(definition.value)
         for batch in batches:
             source, out = [], []
             for row, text in enumerate(batch.column("text")):

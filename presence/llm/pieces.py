@@ -7,12 +7,14 @@ them up costs a fraction of splitting them again.
 
 from __future__ import annotations
 
-import json
 import re
 import struct
+from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
+from presence.llm.common import Recent
+
 #: Letters and the signs after them, but for ' and <, which can begin a contraction or a special string.
 _SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
 _PROBE = "Wörter, Words  and\tOTHER\nthings. élan, Straße. x"
@@ -24,66 +26,55 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-class WordPieces(dict):
-    """Maps a word (UTF-8 bytes) to its token ids (little-endian unsigned 32-bit, joined).
+class WordPieces:
+    """Token ids (little-endian unsigned 32-bit, joined) of texts, looked up by word.
 
-    When ``words`` entries are reached, they become the older half of the table and the
-    former older half is forgotten; frequent words thus stay.  ``definition`` is the
-    JSON text of a tokenizer that lower-cases and drops white space; others are refused.
+    ``definition`` is the JSON text of a tokenizer that lower-cases and drops white
+    space; others are refused.
     """
 
-    def __init__(self, definition: str, words: int = 250_000) -> None:
-        super().__init__()
-        self.words = words
+    def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.older: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.tokenize = self.tokenizer.model.tokenize
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {n: as_bytes.pre_tokenize_str(chr(n))[0][0] for n in range(0xC0, 0x100)}
-        whole = self._library(_PROBE)
-        self.simple = False
-        if whole != b"".join(map(self._library, _PROBE.lower().split())):
+        self.tokenize = self.tokenizer.model.tokenize
+        self.words, self.parts = Recent(self._library), Recent(self._part)
+        whole = self._library(_PROBE.encode())
+        if whole != self.ids(_PROBE.encode()):
             raise ValueError("this tokenizer's ids depend on white space or capitals")
-        kinds = json.dumps(json.loads(definition)["pre_tokenizer"] or {})
-        if "ByteLevel" in kinds:  # then letters and the stop after them can be looked up apart
-            self.simple = True
-            if whole != self.ids(_PROBE.encode()):
-                self.simple = False
-        self.clear()
+        self.words = Recent(self._word)
+        if whole != self.ids(_PROBE.encode()):  # it doesn't tell letters and signs apart
+            self.words = Recent(self._library)
 
-    def _library(self, text: str) -> bytes:
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def _library(self, word: bytes) -> bytes:
+        return _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
 
     def _part(self, part: str) -> bytes:
-        found = self.parts.get(part)
-        if found is None:
-            if len(self.parts) >= self.words:
-                self.parts.clear()
-            mapped = part if part.isascii() else part.translate(self.letters)
-            found = self.parts[part] = _packed([t.id for t in self.tokenize(mapped)])
-        return found
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            text = word.decode()
-            found = _SIMPLE.fullmatch(text) if self.simple else None
-            if found:
-                ids = self._part(found[1].lower()) + (self._part(found[2]) if found[2] else b"")
-            else:
-                ids = self._library(text)
-        if len(self) >= self.words:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
+        mapped = part if part.isascii() else part.translate(self.letters)
+        return _packed([t.id for t in self.tokenize(mapped)])
+
+    def _word(self, word: bytes) -> bytes:
+        found = _SIMPLE.fullmatch(word.decode())
+        if not found:
+            return self._library(word)
+        ids = self.parts[found[1].lower()]
+        return ids + self.parts[found[2]] if found[2] else ids
 
     def ids(self, text: bytes) -> bytes:
         """The token ids of a whole text, without special tokens of the tokenizer's own."""
-        return b"".join(map(self.__getitem__, split_words(text)))
+        return b"".join(map(self.words.__getitem__, split_words(text)))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def word_pieces(definition: str) -> WordPieces:
+    """The table of this Python process, which lasts from task to task."""
+    return WordPieces(definition)
 
 
 def split_words(text: bytes) -> list[bytes]:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presence.llm.common import read, read_documents
+from presence.llm.common import Recent, read, read_documents
 from presence.llm.learning import Features, labelled_features, scored, sigmoid
 from presence.llm.toxicity import held_out
 
@@ -26,23 +26,13 @@ _TOKEN = re.compile(r"[^\W\d_]+|\d|[^\w\s]+|_+")
 _AGAIN = np.uint64(0x9E3779B97F4A7C15)
 
 
-class TokenHashes(dict):
-    """Maps a word to its hash; starts anew when it is full."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= 300_000:
-            self.clear()
-        found = self[word] = xxhash.xxh64_intdigest(word)
-        return found
-
-
 def ngram_reader(bits: int) -> Callable[[str], Features]:
     """A function that gives a text's hashed words and word pairs and their counts.
 
     A word that repeats the one before counts as one and the same sign for
     "repeated", so texts that repeat words are alike whatever the words.
     """
-    table = TokenHashes()
+    table = Recent(xxhash.xxh64_intdigest)
 
     def read_ngrams(text: str) -> Features:
         words = _TOKEN.findall(text)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from presence.llm.common import bounded_batches, read_documents, written
 from presence.llm.packing import default_tokenizer
-from presence.llm.pieces import WordPieces, read_definition, split_words
+from presence.llm.pieces import read_definition, split_words, word_pieces
 
 #: Distinct words that a task gathers before it passes their counts on.
 TASK_WORDS = 400_000
@@ -62,9 +62,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: int = 500_000,
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
     def split_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = WordPieces(definition.value)
+        pieces = word_pieces(definition.value)
         for batch in batches:
-            found = [len(pieces[w]) // 4 for w in batch.column("word").to_pylist()]
+            found = [len(pieces.ids(w)) // 4 for w in batch.column("word").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int32())], ["word", "n", "pieces"])
 
     table = written(_word_counts(rows.select("text")).mapInArrow(split_once, "word binary, n bigint, pieces int"),

@@ -19,31 +19,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presence.llm.common import read, read_documents
+from presence.llm.common import Recent, read, read_documents
 from presence.llm.learning import Features, labelled_features, scored, sigmoid
 
 _WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6)
 
 
-class TermTable(dict):
-    """Maps a word to the hashes of it and its stems; starts anew when it is full."""
-
-    def __init__(self, bits: int, words: int = 300_000) -> None:
-        super().__init__()
-        self.mask, self.words = (1 << bits) - 1, words
+def term_reader(bits: int) -> Callable[[str], Features]:
+    """A function that gives a text's hashed terms and their counts."""
+    mask = (1 << bits) - 1
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.words:
-            self.clear()
+    def hashes(word: str) -> tuple[int, ...]:
         terms = [word, *(word[:n] + "-" for n in STEMS if len(word) > n)]
-        found = self[word] = tuple(xxhash.xxh64_intdigest(t) & self.mask for t in terms)
-        return found
+        return tuple(xxhash.xxh64_intdigest(t) & mask for t in terms)
 
-
-def term_reader(bits: int) -> Callable[[str], Features]:
-    """A function that gives a text's hashed terms and their counts."""
-    table = TermTable(bits)
+    table = Recent(hashes)
 
     def read_terms(text: str) -> Features:
         found = chain.from_iterable(map(table.__getitem__, _WORD.findall(text.lower())))
