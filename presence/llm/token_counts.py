@@ -8,6 +8,7 @@ Token ids are never kept.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -48,6 +49,22 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(each, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _least_frequency(table: DataFrame, most: int) -> int:
+    """A frequency that at most ``most`` words of ``table`` reach.
+
+    Found from the number of words in each eighth of a power of two, so no task or
+    driver has to rank the words.
+    """
+    step = F.floor(F.log2("n") * 8).alias("step")
+    least = 1 << 62
+    for step, words in sorted(table.groupBy(step).count().collect(), reverse=True):  # a few hundred rows
+        most -= words
+        if most < 0:
+            return least
+        least = math.ceil(2 ** (step / 8) - 1e-9)
+    return least
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: int = 500_000, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(``id_col``, n_bytes, n_tokens) for every row of ``docs``.
@@ -69,7 +86,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: int = 500_000,
 
     table = written(_word_counts(rows.select("text")).mapInArrow(split_once, "word binary, n bigint, pieces int"),
                     "word-pieces")
-    top = table.orderBy(F.desc("n"), "word").limit(frequent).select("word", "pieces").toArrow()
+    top = table.filter(F.col("n") >= _least_frequency(table, frequent)).select("word", "pieces").toArrow()
     known = spark.sparkContext.broadcast(dict(zip(top["word"].to_pylist(), top["pieces"].to_pylist())))
 
     def sum_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
