@@ -34,7 +34,10 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label_col: str, learn_
 
     Labels other than 0 and 1 don't count; a document with both is taken as 1.
     """
-    chosen = (labels.filter(learn_from & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("label_id"))
+    usable = labels.filter(learn_from & F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    place = F.xxhash64(id_col)
+    share = min(1.0, 2 * rows / max(1, usable.count()))  # leaves few to rank, however many labels there are
+    chosen = (usable.filter(place < F.lit(share * 2.0**64 - 2.0**63)).groupBy(F.col(id_col).alias("label_id"))
               .agg(F.max(label_col).alias("label")).orderBy(F.xxhash64("label_id"), "label_id").limit(rows))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen), F.col("id") == F.col("label_id")).select("id", "label", "text")
