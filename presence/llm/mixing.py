@@ -25,6 +25,8 @@ from presence.llm.common import WORD, read_documents, written
 
 #: Rows of drawn blocks up to which they are broadcast.
 BROADCAST_ROWS = 500_000
+#: Size that one task shuffles and writes, about.
+TASK_WORDS = 5_000_000
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], max_repeats: float) -> list[float]:
@@ -32,7 +34,7 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], max_repeats: fl
 
     What a full source can't take is shared again among the others by weight.
     """
-    caps = [max_repeats * s for s in sizes]
+    caps = [float(max_repeats * s) for s in sizes]
     targets, open_, rest = [0.0] * len(sizes), set(range(len(sizes))), float(sum(sizes))
     while open_:
         weight = sum(weights[i] for i in open_)
@@ -137,8 +139,11 @@ def mix_sources(docs: DataFrame, size: str = "size", source_col: str = "source",
     placed = rows.join(small.select("source", "blocks"), same(rows, small)).select("row", "size", rows["source"], "place", block)
     mixed = placed.join(draws, same(placed, draws) & (placed["block"] == draws["block"])
                         & placed["place"].between(draws["since"], draws["until"]))
-    mixed = (mixed.repartition(shards, "shard")
-             .sortWithinPartitions("shard", F.xxhash64("place", "draw")).select("row", "size", "shard"))
+    # A large shard is written by several tasks, each with a random part of it.
+    parts = 1 + sum(sizes) // (shards * TASK_WORDS)
+    order = F.xxhash64("place", "draw")
+    mixed = (mixed.repartition(shards * parts, "shard", F.pmod(order, F.lit(parts)))
+             .sortWithinPartitions("shard", order).select("row", "size", "shard"))
     return Mix(mixed, sources.select("source", "source_size", "target"))
 
 
