@@ -71,10 +71,13 @@ def month_label(year: str | Column, month: str | Column) -> Column:
 def round_hours_half_up(micros: str | Column) -> Column:
     """Hours of a non-negative microsecond total, rounded to 2 places, halves up.
 
-    Works on the exact integer total, so 1.005 hours gives 1.01.
+    Whole-number division keeps it exact: 1.005 hours gives 1.01, a microsecond
+    less gives 1.00.
     """
     exact = _col(micros).cast("decimal(38,0)")
-    hundredths = F.floor((exact + F.lit(MICROS_PER_HOUR // 200)) / F.lit(MICROS_PER_HOUR // 100))
+    raised = exact + F.lit(MICROS_PER_HOUR // 200)
+    step = F.lit(MICROS_PER_HOUR // 100)
+    hundredths = (raised - raised % step) / step
     return hundredths.cast("double") / F.lit(100.0)
 
 

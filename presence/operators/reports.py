@@ -68,14 +68,17 @@ def top_group_trend(trend: DataFrame, group_col: str, n: int) -> DataFrame:
 
 
 def share_by_group(fact: DataFrame, roster: DataFrame, group_col: str, out_col: str) -> DataFrame:
-    """Hours per roster group and each group's share of all groups' hours."""
+    """Hours per roster group and each group's share of all groups' hours.
+
+    Shares are NULL when all groups' hours sum to zero.
+    """
     by_badge = per_badge(fact)
     agg = (by_badge.join(roster.select("badge_id", group_col), "badge_id")
            .groupBy(F.col(group_col).alias(out_col)).agg(_sum_micros().alias("micros")))
     # One row per group: the window's single partition holds only the groups.
     grand = F.sum(F.coalesce(F.col("micros"), F.lit(0))).over(Window.partitionBy())
     return agg.select(out_col, hours_of("micros").alias("total_hours"),
-                      (F.col("micros").cast("double") / grand.cast("double")).alias("share"))
+                      F.try_divide(F.col("micros").cast("double"), grand.cast("double")).alias("share"))
 
 
 def role_comparison(fact: DataFrame, teachers: DataFrame) -> DataFrame:

@@ -46,11 +46,11 @@ def approx_heavy_badges(spark: SparkSession, data_dir: str, share: float = HEAVY
     """Badges holding more than ``share`` of all events.
 
     Per-badge counts come from one partial aggregate, which is as cheap as a
-    sketch here and exact; the total is a single number.
+    sketch here and exact; the total is the sum of those counts.
     """
     configure(spark)
     events = clean_events(read_table(spark, data_dir, "badge_swipes"))
     per_badge = events.groupBy("badge_id").agg(F.count(F.lit(1)).alias("events"))
-    total = events.count()
-    return (per_badge.where(F.col("events") > F.lit(share * total))
-            .select("badge_id", "events", (F.col("events") / F.lit(float(total))).alias("share")))
+    total = per_badge.agg(F.sum("events")).scalar()
+    return (per_badge.where(F.col("events") > F.lit(share) * total)
+            .select("badge_id", "events", (F.col("events") / total).alias("share")))

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presence.functions.time import hours_between, micros_between
 from presence.operators.events import clean_events, valid_events, with_next_event
-from presence.operators.facts import envelope_daily_fact
+from presence.operators.facts import envelope_daily_fact, strict_daily_fact
 from presence.operators.keys import dense_keys
+from presence.plans.loads import TERM
 from presence.session import configure
 from presence.sources.tables import read_table
 
@@ -113,10 +114,10 @@ def open_sessions_at(spark: SparkSession, data_dir: str, at: dt.datetime = OPEN_
     configure(spark)
     events = valid_events(read_table(spark, data_dir, "badge_swipes"))
     t = F.lit(at).cast("timestamp_ntz")
-    last = events.where(F.col("event_time") <= t).groupBy("badge_id").agg(
+    midnight = F.lit(dt.datetime.combine(at.date(), dt.time())).cast("timestamp_ntz")
+    last = events.where(F.col("event_time").between(midnight, t)).groupBy("badge_id").agg(
         F.max(F.struct("event_time", "event_id", "event_type")).alias("e"))
-    return last.where((F.col("e.event_type") == "IN")
-                      & (F.to_date("e.event_time") == F.lit(at.date()))).select(
+    return last.where(F.col("e.event_type") == "IN").select(
         "badge_id", F.col("e.event_id").alias("event_id"), F.col("e.event_time").alias("in_time"))
 
 
@@ -162,3 +163,48 @@ def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_if(delay >= 24 * 3_600_000_000).alias("late_events"),
         (F.max(delay) / F.lit(3_600_000_000.0)).alias("max_delay_hours"))
+
+
+def visit_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed sessions by length band, role and month of the entry.
+
+    Sessions are counted per badge before the roster join, so a busy card
+    reaches it as a few rows.
+    """
+    configure(spark)
+    paired = with_next_event(clean_events(read_table(spark, data_dir, "badge_swipes")))
+    sessions = paired.where((F.col("event_type") == "IN") & (F.col("next_type") == "OUT"))
+    length, hour = micros_between("event_time", "next_time"), 3_600_000_000
+    band = (F.when(length < hour, "under 1 h").when(length < 4 * hour, "1-4 h").when(length < 8 * hour, "4-8 h")
+            .when(length <= 24 * hour, "8-24 h").otherwise("over 24 h"))
+    by_badge = sessions.groupBy(
+        "badge_id", F.year("event_time").cast("int").alias("year"), F.month("event_time").cast("int").alias("month"),
+        band.alias("length_band")).agg(F.count(F.lit(1)).alias("sessions"))
+    teachers = read_table(spark, data_dir, "teachers").select("badge_id").distinct().withColumn("known", F.lit(True))
+    role = F.when(F.col("known"), "teacher").otherwise("student").alias("person_type")
+    found = by_badge.join(teachers, "badge_id", "left").groupBy(role, "year", "month", "length_band").agg(
+        F.sum("sessions").alias("sessions"))
+    month = Window.partitionBy("person_type", "year", "month")  # a row for each band
+    return found.withColumn("share", F.col("sessions") / F.sum("sessions").over(month))
+
+
+def roster_coverage(spark: SparkSession, data_dir: str, start: dt.date = TERM[0], end: dt.date = TERM[1]) -> DataFrame:
+    """Per day, how much of all swipes and strict hours belongs to rostered people."""
+    configure(spark)
+    swipes = read_table(spark, data_dir, "badge_swipes")
+    day = F.to_date("event_time").alias("day")
+    # Copies are equal in every column, so distinct rows are distinct swipes.
+    rows = (swipes.select("event_id", "badge_id", "event_time")
+            .where(F.to_date("event_time").between(F.lit(start), F.lit(end))).distinct()
+            .groupBy(day, "badge_id").agg(F.count(F.lit(1)).alias("swipes"), F.lit(0.0).alias("hours")))
+    hours = strict_daily_fact(swipes, start, end).select(
+        F.col("date_id").alias("day"), "badge_id", F.lit(0).cast("bigint").alias("swipes"), F.col("total_hours").alias("hours"))
+    roster = (read_table(spark, data_dir, "students").select("badge_id")
+              .unionByName(read_table(spark, data_dir, "teachers").select("badge_id")).distinct()
+              .withColumn("known", F.lit(True)))
+    known = lambda c: F.coalesce(F.sum(F.when(F.col("known"), F.col(c))), F.lit(0))
+    found = rows.unionByName(hours).join(roster, "badge_id", "left").groupBy("day").agg(
+        F.sum("swipes").alias("swipes"), known("swipes").cast("bigint").alias("rostered_swipes"),
+        F.sum("hours").alias("hours"), known("hours").cast("double").alias("rostered_hours"))
+    return found.select("day", "swipes", "rostered_swipes", F.try_divide("rostered_swipes", "swipes").alias("swipe_share"),
+                        "hours", "rostered_hours", F.try_divide("rostered_hours", "hours").alias("hours_share"))

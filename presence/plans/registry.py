@@ -64,6 +64,8 @@ JOBS: dict[str, Job] = {
     "open_sessions_at": quality.open_sessions_at,
     "incomplete_sessions_daily": quality.incomplete_sessions_daily,
     "overlong_sessions": quality.overlong_sessions,
+    "visit_length_distribution": quality.visit_length_distribution,
+    "roster_coverage": quality.roster_coverage,
     "reversed_swipe_days": quality.reversed_swipe_days,
     "late_arrival_summary": quality.late_arrival_summary,
     "attendance_streaks": analytics.attendance_streaks,

@@ -27,14 +27,16 @@ def _section(df: DataFrame, section: str, label: Column, hours: str, order: list
     rows = df.select(F.lit(section).alias("section"), pos.alias("position"),
                      label.cast("string").alias("label"), F.col(hours).cast("double").alias("hours"),
                      (share if share is not None else F.lit(None).cast("double")).alias("share"))
-    note = F.when(F.col("position") == 1, F.format_string(
-        f"{lead} %s with %.1f hours", F.coalesce(F.col("label"), F.lit("(none)")),
-        F.coalesce(F.col("hours"), F.lit(0.0))))
-    return rows.withColumn("note", note)
+    name = F.coalesce(F.col("label"), F.lit("(none)"))
+    note = F.when(F.col("hours").isNull(), F.format_string(f"{lead} %s, without known hours", name)).otherwise(
+        F.format_string(f"{lead} %s with %.1f hours", name, F.col("hours")))
+    return rows.withColumn("note", F.when(F.col("position") == 1, note))
 
 
 def attendance_report(fact: DataFrame, students: DataFrame, teachers: DataFrame) -> DataFrame:
     trend = R.monthly_trend(fact)
+    subjects = R.roster_trend(fact, teachers, "department", "subject")
+    top_trend = R.top_group_trend(R.roster_trend(fact, teachers, "name", "teacher_name"), "teacher_name", 5)
     subject = R.share_by_group(fact, teachers, "department", "subject")
     roles = R.role_comparison(fact, teachers)
     tops = R.ranked_groups(fact, students, [("name", "student_name")], 10)
@@ -45,6 +47,12 @@ def attendance_report(fact: DataFrame, students: DataFrame, teachers: DataFrame)
     parts = [
         _section(trend, "monthly_trend", F.col("month_label"), "hours",
                  [F.desc_nulls_last("hours"), "year", "month"], lead="Busiest month:"),
+        _section(subjects, "subject_trend", F.concat_ws(" / ", "month_label", "subject"), "total_hours",
+                 [F.desc_nulls_last("total_hours"), "year", "month", F.asc_nulls_first("subject")],
+                 lead="Busiest month of a subject:"),
+        _section(top_trend, "top_teacher_trend", F.concat_ws(" / ", "month_label", "teacher_name"), "total_hours",
+                 [F.desc_nulls_last("total_hours"), "year", "month", "teacher_name"],
+                 lead="Busiest month of a top teacher:"),
         _section(subject, "subject_share", F.col("subject"), "total_hours",
                  [F.desc_nulls_last("total_hours"), F.asc_nulls_first("subject")], F.col("share"),
                  lead="Largest subject:"),
@@ -54,11 +62,11 @@ def attendance_report(fact: DataFrame, students: DataFrame, teachers: DataFrame)
                  [F.desc_nulls_last("total_hours"), F.asc_nulls_first("student_name")],
                  lead="Top student:"),
         _section(top_t, "top_teachers", F.concat_ws(" / ", "teacher_name", "subject"), "total_hours",
-                 [F.desc_nulls_last("total_hours"), F.asc_nulls_first("teacher_name")],
+                 [F.desc_nulls_last("total_hours"), F.asc_nulls_first("teacher_name"), F.asc_nulls_first("subject")],
                  lead="Top teacher:"),
         _section(low_s, "lowest_students", F.concat_ws(" / ", "student_name", "department"),
-                 "total_hours", [F.asc_nulls_first("total_hours"), F.asc_nulls_first("student_name")],
-                 lead="Fewest hours:"),
+                 "total_hours", [F.asc_nulls_first("total_hours"), F.asc_nulls_first("student_name"),
+                                F.asc_nulls_first("department")], lead="Fewest hours:"),
         _section(weekday, "weekday_pattern", F.col("day_name"), "total_hours",
                  [F.desc_nulls_last("total_hours"), "day_of_week"], lead="Busiest weekday:"),
     ]

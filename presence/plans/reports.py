@@ -8,6 +8,9 @@ departments group as exact text, NULL being its own group.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,8 +107,9 @@ def lowest_teachers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 def top_teachers_in_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 9,
                           k: int = 10) -> DataFrame:
     """The ``k`` teacher names with the most hours in one calendar month."""
-    fact = envelope_fact(spark, data_dir).where(
-        (F.year("date_id") == year) & (F.month("date_id") == month))
+    configure(spark)
+    days = dt.date(year, month, 1), dt.date(year, month, calendar.monthrange(year, month)[1])
+    fact = envelope_daily_fact(read_table(spark, data_dir, "badge_swipes"), days, keep_micros=True)
     return R.ranked_groups(fact, read_table(spark, data_dir, "teachers"),
                            [("name", "teacher_name")], k)
 

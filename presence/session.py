@@ -49,13 +49,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep their tables below it.  When the setting is
-    absent (a local run or a test), a fresh folder is made and registered.
+    absent, a local session gets a fresh folder; on a cluster that is an error,
+    as every executor would write to its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="presence-")
     sc.setCheckpointDir(configured)

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted form: YYYY-MM-DD, 'T' or one space, HH:MM, optional :SS, optional
-# fraction of 1 to 6 digits after the seconds.  Nothing before or after.
-TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?$"
+# fraction of 1 to 6 digits after the seconds.  Nothing before or after, no line break either.
+TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
 def parse_text_time(text: Column) -> Column:

@@ -32,6 +32,8 @@ from presence.streaming.common import (
 
 EVENT_COLS = ["event_id", "badge_id", "event_time", "event_type"]
 LATE_LIMIT_HOURS = 48
+DAILY_FACT_SCHEMA = ("badge_id string, date_id date, total_hours double, total_sessions bigint, "
+                     "first_in_time timestamp_ntz, last_out_time timestamp_ntz, avg_session_hours double")
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -49,33 +51,26 @@ def strict_fact_batch_writer(events_table: str, fact_table: str, start: dt.date,
                              summary_table: str):
     """foreachBatch body keeping the strict daily fact current.
 
-    Per batch, work is bounded by the days the batch touches: the batch is
-    merged into a per-badge-day summary (only its months are rewritten); the
-    summary gives the days the new events can change and each badge's
-    boundary events; raw events are read only for those days' date range
-    (partition pruning).  Every step is safe to replay.
+    Each batch adds its own part to a per-badge-day summary.  The summary gives
+    the days the new events can change and each badge's boundary events; raw
+    events are read only for those days' date range (partition pruning).
+
+    A batch writes no part of the summary but its own, and parts merge by
+    minimum and maximum.  So a stop at any step loses nothing that an earlier
+    batch left, and the replay puts the batch's own part right.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = valid_swipe_rows(batch).persist()
-        touched = sorted(r.d for r in rows.select(F.to_date("event_time").alias("d")).distinct().collect())
-        if not touched:
+        if rows.isEmpty():
             rows.unpersist()
             return
-        # The summary is partitioned by month: a batch rewrites the summary
-        # rows of the months it touches, one small row per badge and day.
-        months = sorted({d.replace(day=1) for d in touched})
-        merged = day_summary(rows)
-        if table_exists(spark, summary_table):
-            stored = read_day_table(spark, summary_table).where(F.col("month_id").isin(*months)) \
-                .drop("month_id")
-            merged = merge_day_summaries(stored.unionByName(merged))
-        merged = merged.withColumn("month_id", F.trunc("date_id", "month"))
-        replace_days(merged, summary_table, months[0], months[-1], date_col="month_id",
-                     only_days=months)
-        summary = read_day_table(spark, summary_table).drop("month_id")
-        changed = affected_days(rows.select(*EVENT_COLS), rows.select("event_id"), start, end, summary)
+        (day_summary(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(summary_table))
+        summary = merge_day_summaries(spark.read.parquet(summary_table).drop("batch_id"))
+        own = summary.join(rows.select("badge_id").distinct(), "badge_id", "left_semi")
+        changed = affected_days(rows.select(*EVENT_COLS), rows.select("event_id"), start, end, own)
         days = sorted(r.date_id for r in changed.collect())
         if days:
             lo, hi = days[0], days[-1]
@@ -110,6 +105,8 @@ def stream_strict_fact(spark: SparkSession, source: str, start: dt.date = TERM[0
     stream = swipe_stream(spark, source, max_files_per_trigger)
     writer = strict_fact_batch_writer(loc["events"], loc["output"], start, end, loc["summary"])
     run_until_drained(_start(stream, writer, loc["checkpoint"]))
+    if not table_exists(spark, loc["output"]):  # no swipe of these days yet
+        return spark.createDataFrame([], DAILY_FACT_SCHEMA)
     return read_day_table(spark, loc["output"]).where(
         F.col("date_id").between(F.lit(start), F.lit(end))).select(*DAILY_FACT_COLUMNS)
 
