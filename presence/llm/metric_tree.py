@@ -12,7 +12,6 @@ vectors the same length: the nearest vectors are then those of the highest produ
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np

@@ -136,7 +136,8 @@ def mix_sources(docs: DataFrame, size: str = "size", source_col: str = "source",
         "source string, block int, since double, until double, shard int, draw int")
     if len(drawn) <= BROADCAST_ROWS:
         draws, small = F.broadcast(draws), F.broadcast(sources)
-    placed = rows.join(small.select("source", "blocks"), same(rows, small)).select("row", "size", rows["source"], "place", block)
+    placed = rows.join(small.select("source", "blocks"), same(rows, small)).select(
+        "row", "size", rows["source"], "place", block)
     mixed = placed.join(draws, same(placed, draws) & (placed["block"] == draws["block"])
                         & placed["place"].between(draws["since"], draws["until"]))
     # A large shard is written by several tasks, each with a random part of it.

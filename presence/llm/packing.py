@@ -13,10 +13,11 @@ counts allow.
 
 from __future__ import annotations
 
+import os
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +169,4 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_tokenizer() -> str:
     """The word-piece vocabulary in the folder that TOKENIZER_DIR names."""
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
