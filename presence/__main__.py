@@ -1,12 +1,15 @@
 """Run one job from the command line and show or save its result.
 
-    python -m presence JOB DATA_DIR [--out PATH] [--rows N] [--master local[8]]
+    python -m presence JOB DATA_DIR [--out PATH] [--rows N] [--cores N]
+    python -m presence daily_attendance_strict DATA_DIR --ds 2024-10-15 --table /data/facts/daily
     python -m presence --list
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
 from presence.plans.registry import JOBS
@@ -20,6 +23,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--cores", default="*", help="local cores when no cluster is configured")
+    for name, text in (("ds", "day to load"), ("start", "first day of a range"), ("end", "last day of a range")):
+        parser.add_argument(f"--{name}", type=dt.date.fromisoformat, help=f"{text}, as YYYY-MM-DD")
+    parser.add_argument("--table", help="table that a load keeps; later runs go on with it")
+    parser.add_argument("--base", help="folder for the tables of a job that keeps several, such as a stream")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -29,8 +36,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a known job name and a data folder")
+    job = JOBS[args.job]
+    given = {n: getattr(args, n) for n in ("ds", "start", "end", "table", "base") if getattr(args, n) is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = local_session(cores=args.cores)
-    result = JOBS[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
