@@ -95,11 +95,11 @@ def split_by_ingestion(swipes: DataFrame, cutoff: dt.datetime) -> tuple[DataFram
     return swipes.where(F.col("ingested_at") < c), swipes.where(F.col("ingested_at") >= c)
 
 
-def late_event_ids(swipes: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Ids of clean events ingested at or after ``cutoff``.
+def late_events(swipes: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Clean events ingested at or after ``cutoff``.
 
     Copies of an event are equal in every column, ingestion time included,
     so an event is either wholly early or wholly late.
     """
     c = F.lit(cutoff).cast("timestamp_ntz")
-    return clean_events(swipes.where(F.col("ingested_at") >= c)).select("event_id")
+    return clean_events(swipes.where(F.col("ingested_at") >= c))

@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presence.operators.events import clean_events
+from presence.operators.events import valid_events
 from presence.operators.facts import (
     envelope_daily_fact, imputed_daily_fact, monthly_fact_rows, session_list,
     strict_daily_fact,
 )
 from presence.operators.keys import dense_keys
-from presence.operators.late import affected_days, late_event_ids
+from presence.operators.late import affected_days, day_summary, late_events
 from presence.schemas import DAILY_FACT_COLUMNS, MONTHLY_FACT_COLUMNS
 from presence.session import configure, table_location
 from presence.sinks.tables import full_refresh, read_day_table, replace_days
@@ -99,15 +99,17 @@ def backfill_imputed_range(spark: SparkSession, data_dir: str,
     return _day_rows(spark, table, start, end)
 
 
-def repair_late_days(swipes: DataFrame, late_ids: DataFrame, table: str,
+def repair_late_days(swipes: DataFrame, late: DataFrame, table: str,
                      start: dt.date, end: dt.date) -> list[dt.date]:
-    """Rewrite only the strict-fact days that late events can change.
+    """Rewrite only the strict-fact days that the ``late`` events can change.
 
+    The late badges' other events count only through a summary of their days.
     Returns the rewritten days.  The set is bounded by the range length, so
     it is collected to plan the rewrite.
     """
-    events = clean_events(swipes)
-    days = sorted(r.date_id for r in affected_days(events, late_ids, start, end).collect())
+    summary = day_summary(valid_events(swipes)).join(late.select("badge_id").distinct(), "badge_id", "left_semi")
+    changed = affected_days(late, late.select("event_id"), start, end, summary)
+    days = sorted(r.date_id for r in changed.collect())
     if not days:
         return days
     fact = strict_daily_fact(swipes, days[0], days[-1])
@@ -126,7 +128,7 @@ def late_swipe_reload(spark: SparkSession, data_dir: str,
     swipes = read_table(spark, data_dir, "badge_swipes")
     early = swipes.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"))
     load_strict_days(early, table, start, end)
-    repair_late_days(swipes, late_event_ids(swipes, cutoff), table, start, end)
+    repair_late_days(swipes, late_events(swipes, cutoff), table, start, end)
     return _day_rows(spark, table, start, end)
 
 

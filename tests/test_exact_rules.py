@@ -12,6 +12,7 @@ from presence.functions.time import round_hours_half_up
 from presence.operators.facts import strict_daily_fact
 from presence.operators.reports import share_by_group
 from presence.plans.dimensions import usable_feed
+from presence.plans.loads import late_swipe_impact
 from presence.plans.quality import roster_coverage, visit_length_distribution
 from presence.schemas import INPUT_TABLES
 from presence.sinks.tables import read_day_table
@@ -72,6 +73,16 @@ def test_roster_coverage(spark, small):
     assert (got[9].hours, got[9].hours_share, got[9].swipe_share) == (0.0, None, 1.0)
 
 
+def test_late_exit_changes_its_day_only(spark, tmp_path):
+    """Made-up card: its exit of the second day arrives after the cut-off."""
+    t = lambda d, h: dt.datetime(2024, 10, d, h)
+    rows = [(1, "B", t(1, 8), "IN", t(1, 8)), (2, "B", t(1, 10), "OUT", t(1, 10)), (3, "B", t(2, 8), "IN", t(2, 8)),
+            (4, "B", t(2, 11), "OUT", t(20, 0)), (4, "B", t(2, 11), "OUT", t(20, 0))]
+    spark.createDataFrame(rows, INPUT_TABLES["badge_swipes"]).write.parquet(f"{tmp_path}/badge_swipes.parquet")
+    got = late_swipe_impact(spark, str(tmp_path), t(10, 0)).collect()
+    assert [tuple(r) for r in got] == [("B", dt.date(2024, 10, 2), None, 3.0, None, 1)]
+
+
 def test_strict_stream_survives_a_stop_in_the_summary(spark, monkeypatch):
     rows = C.case_rows()
     exits = [i for i, r in enumerate(rows) if r[3] == "OUT"]

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from presence.operators.late import late_event_ids
+from presence.operators.late import late_events
 from presence.plans.loads import load_strict_days, repair_late_days
 from presence.plans.quality import violation_counts
 from presence.sinks.tables import append_absent, read_day_table
@@ -63,7 +63,7 @@ def test_late_repair_rewrites_only_reachable_days(spark):
     start, end = C.d(1), C.d(31)
     load_strict_days(swipes.where(F.col("ingested_at") < F.lit(cutoff)), table, start, end)
     files_before = {day: _files(table, day) for day in [C.d(5), C.d(6), C.d(7), C.d(20)]}
-    days = repair_late_days(swipes, late_event_ids(swipes, cutoff), table, start, end)
+    days = repair_late_days(swipes, late_events(swipes, cutoff), table, start, end)
     assert days == [C.d(20)]
     for day in [C.d(5), C.d(6), C.d(7)]:
         assert _files(table, day) == files_before[day]
