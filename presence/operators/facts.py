@@ -79,7 +79,11 @@ def strict_fact_from_range_events(events: DataFrame, start: dt.date, end: dt.dat
 
 def strict_fact_from_paired(paired: DataFrame, start: dt.date, end: dt.date,
                             keep_micros: bool = False) -> DataFrame:
-    pieces = strict_pieces(paired, start, end)
+    return strict_fact_from_pieces(strict_pieces(paired, start, end), keep_micros)
+
+
+def strict_fact_from_pieces(pieces: DataFrame, keep_micros: bool = False) -> DataFrame:
+    """Sum sessions' positive pieces per badge and day."""
     agg = pieces.groupBy("badge_id", "date_id").agg(
         F.sum("micros").alias("total_micros"),
         F.count(F.lit(1)).alias("total_sessions"),

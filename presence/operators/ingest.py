@@ -44,3 +44,10 @@ def validate_text_swipes(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", F.to_date("event_time"))
+
+
+def repaired_type(event_type: Column) -> Column:
+    """IN for IN and ENTRY, OUT for OUT and EXIT, in any case and between spaces; others unchanged."""
+    return (F.when(event_type.rlike(r"(?i)^ *(in|entry) *\z"), F.lit("IN"))
+             .when(event_type.rlike(r"(?i)^ *(out|exit) *\z"), F.lit("OUT"))
+             .otherwise(event_type))

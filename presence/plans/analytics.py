@@ -212,3 +212,36 @@ def entries_by_hour_of_day(spark: SparkSession, data_dir: str,
     return per_badge.groupBy("hour_of_day").agg(
         F.sum("ins").alias("entries"), F.sum("outs").alias("exits"),
         F.count(F.lit(1)).alias("badges")).orderBy("hour_of_day")
+
+
+def absence_spells(spark: SparkSession, data_dir: str, start: dt.date = TERM[0], end: dt.date = TERM[1],
+                   open_percent: int = 10) -> DataFrame:
+    """Each rostered person's runs of successive school days without an entry.
+
+    School days are the weekdays on which at least ``open_percent`` percent of all
+    rostered people enter.  They are numbered, so an absence is a gap in the
+    numbers of the days that a person attended.
+    """
+    swipes = _swipes(spark, data_dir)
+    people = D.people(read_table(spark, data_dir, "students"), read_table(spark, data_dir, "teachers")).groupBy(
+        "badge_id").agg(F.max("role").alias("person_type"))  # who is in both rosters is a teacher
+    day = F.to_date("event_time")
+    entries = swipes.where((F.col("event_type") == "IN") & day.between(F.lit(start), F.lit(end))
+                           & (F.weekday(day) < 5))
+    attended = entries.select("badge_id", day.alias("day")).distinct().join(people, "badge_id")
+
+    everyone = people.agg(F.count(F.lit(1))).scalar()
+    # One array of at most the range's days, in order.
+    school_days = (attended.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") * 100 >= everyone * open_percent)
+                   .agg(F.sort_array(F.collect_list("day"))).scalar())
+    numbers = attended.select("badge_id", "person_type", F.array_position(school_days, F.col("day")).alias("n")) \
+        .where(F.col("n") > 0)
+    after_last = people.select("badge_id", "person_type", (F.size(school_days) + 1).cast("long").alias("n"))
+    before = F.lag("n", 1, 0).over(Window.partitionBy("badge_id").orderBy("n"))  # a row for each school day at most
+    gaps = numbers.unionByName(after_last).withColumn("before", before).where(F.col("n") - F.col("before") > 1)
+    return gaps.select(
+        "badge_id", "person_type",
+        F.element_at(school_days, (F.col("before") + 1).cast("int")).alias("first_day"),
+        F.element_at(school_days, (F.col("n") - 1).cast("int")).alias("last_day"),
+        (F.col("n") - F.col("before") - 1).alias("school_days"))

@@ -19,6 +19,7 @@ from presence.operators.facts import (
 )
 from presence.operators.keys import dense_keys
 from presence.operators.late import affected_days, day_summary, late_events
+from presence.operators.nightly import published_daily_fact
 from presence.schemas import DAILY_FACT_COLUMNS, MONTHLY_FACT_COLUMNS
 from presence.session import configure, table_location
 from presence.sinks.tables import full_refresh, read_day_table, replace_days
@@ -99,6 +100,22 @@ def backfill_imputed_range(spark: SparkSession, data_dir: str,
     return _day_rows(spark, table, start, end)
 
 
+def nightly_attendance_loads(spark: SparkSession, data_dir: str,
+                             start: dt.date = TERM[0], end: dt.date = TERM[1],
+                             table: str | None = None) -> DataFrame:
+    """The strict fact as each night's load published it, from the swipes known by then.
+
+    The load of a day runs at its end and no later load changes the day.  One
+    night is ``start`` = ``end``; a longer range gives what its nights would
+    have written one after the other, in one job.
+    """
+    configure(spark)
+    table = table or table_location(spark, "fact_attendance_nightly")
+    fact = published_daily_fact(read_table(spark, data_dir, "badge_swipes"), start, end)
+    replace_days(fact, table, start, end)
+    return _day_rows(spark, table, start, end)
+
+
 def repair_late_days(swipes: DataFrame, late: DataFrame, table: str,
                      start: dt.date, end: dt.date) -> list[dt.date]:
     """Rewrite only the strict-fact days that the ``late`` events can change.

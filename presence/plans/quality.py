@@ -4,12 +4,14 @@ and the swipe patterns that make the attendance policies disagree."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presence.functions.time import hours_between, micros_between
 from presence.operators.events import clean_events, valid_events, with_next_event
+from presence.operators.ingest import validate_swipes, validate_text_swipes
 from presence.operators.facts import envelope_daily_fact, strict_daily_fact
 from presence.operators.keys import dense_keys
 from presence.plans.loads import TERM
@@ -208,3 +210,73 @@ def roster_coverage(spark: SparkSession, data_dir: str, start: dt.date = TERM[0]
         F.sum("hours").alias("hours"), known("hours").cast("double").alias("rostered_hours"))
     return found.select("day", "swipes", "rostered_swipes", F.try_divide("rostered_swipes", "swipes").alias("swipe_share"),
                         "hours", "rostered_hours", F.try_divide("rostered_hours", "hours").alias("hours_share"))
+
+
+def double_site_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of one badge in the main building and the annex that overlap.
+
+    Sessions of one log never overlap each other.  So when a session starts, the
+    only one that can be open at the other site is the latest that started there.
+    It is looked up among the day's sessions and the last one of earlier days.
+    """
+    configure(spark)
+    main, _ = validate_swipes(read_table(spark, data_dir, "badge_swipes"))
+    annex, _ = validate_text_swipes(read_table(spark, data_dir, "swipe_exports"))
+
+    def sessions(events: DataFrame, site: str) -> DataFrame:
+        found = with_next_event(clean_events(events)).where(
+            (F.col("event_type") == "IN") & (F.col("next_type") == "OUT") & (F.col("next_time") > F.col("event_time")))
+        session = F.struct(F.col("event_time").alias("start"), F.col("next_time").alias("end"), "event_id")
+        sites = [session.alias(s) if s == site else F.lit(None).cast(
+            "struct<start: timestamp_ntz, end: timestamp_ntz, event_id: bigint>").alias(s) for s in ("main", "annex")]
+        return found.select("badge_id", F.to_date("event_time").alias("day"), *sites)
+
+    started = sessions(main, "main").unionByName(sessions(annex, "annex"))
+    lasts = started.groupBy("badge_id", "day").agg(F.max("main").alias("main"), F.max("annex").alias("annex"))
+    earlier = Window.partitionBy("badge_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # a row a day
+    carried = lasts.select("badge_id", "day", F.max("main").over(earlier).alias("main"),
+                           F.max("annex").over(earlier).alias("annex"), F.lit(True).alias("carried"))
+    rows = started.withColumn("carried", F.lit(False)).unionByName(carried)
+    # Of two sessions that start together, the annex one comes second and finds the other.
+    so_far = Window.partitionBy("badge_id", "day").orderBy(
+        F.desc("carried"), F.coalesce("main.start", "annex.start"), F.col("main").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    both = rows.select("badge_id", "carried", F.last("main", True).over(so_far).alias("main"),
+                       F.last("annex", True).over(so_far).alias("annex"),
+                       F.coalesce("main.start", "annex.start").alias("start"))
+    end = F.least("main.end", "annex.end")
+    return both.where(~F.col("carried") & F.col("main").isNotNull() & F.col("annex").isNotNull()
+                      & (end > F.col("start"))).select(
+        "badge_id", F.col("main.event_id").alias("main_event_id"), F.col("annex.event_id").alias("annex_event_id"),
+        F.col("start").alias("overlap_start"), end.alias("overlap_end"), hours_between("start", end).alias("overlap_hours"))
+
+
+def key_violations(rows: DataFrame, table: str, rule: str, key: list[str], filled: tuple[str, ...] = ()) -> DataFrame:
+    """(table_name, rule, violations): keys on more than one row, and rows without a ``filled`` column.
+
+    Keys with a NULL don't count as repeated.
+    """
+    groups = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    repeated = (F.col("n") > 1) & F.forall(F.array(*[F.col(c).isNotNull() for c in key]), lambda known: known)
+    missing = {f"not_null_{c}": F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("n"))), F.lit(0)) for c in filled}
+    counts = groups.agg(F.count_if(repeated).alias(rule), *[n.alias(name) for name, n in missing.items()])
+    return counts.unpivot([], [rule, *missing], "rule", "violations").select(
+        F.lit(table).alias("table_name"), "rule", "violations")
+
+
+def warehouse_constraint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule violations of the dimensions, the roster feed and the daily fact before they are written."""
+    configure(spark)
+    students, teachers, feed = (read_table(spark, data_dir, t) for t in ("students", "teachers", "roster_feed"))
+    fact = strict_daily_fact(read_table(spark, data_dir, "badge_swipes"), *TERM)
+    badge = ("unique_badge_id", ["badge_id"], ("badge_id",))
+    checks = [
+        key_violations(students, "students", "primary_key_student_id", ["student_id"]),
+        key_violations(students, "students", *badge),
+        key_violations(teachers, "teachers", "primary_key_teacher_id", ["teacher_id"]),
+        key_violations(teachers, "teachers", *badge),
+        key_violations(feed, "roster_feed", *badge),
+        key_violations(fact, "fact_attendance_daily", "primary_key_badge_id_date_id", ["badge_id", "date_id"],
+                       ("badge_id", "date_id")),
+    ]
+    return reduce(DataFrame.unionByName, checks)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presence.streaming import jobs as streaming
 from presence.plans import (
-    adhoc, analytics, approx, dimensions, ingest, loads, profile, quality, report_bundle, reports,
+    adhoc, analytics, approx, dimensions, ingest, loads, profile, quality, report_bundle, reports, warehouse,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -81,6 +81,13 @@ JOBS: dict[str, Job] = {
     "ingest_badge_swipes": ingest.ingest_badge_swipes,
     "ingest_text_swipes": ingest.ingest_text_swipes,
     "combined_sites_daily_attendance": ingest.combined_sites_daily_attendance,
+    "build_attendance_warehouse": warehouse.build_attendance_warehouse,
+    "nightly_attendance_loads": loads.nightly_attendance_loads,
+    "replay_quarantined_swipes": ingest.replay_quarantined_swipes,
+    "people_history": dimensions.people_history,
+    "absence_spells": analytics.absence_spells,
+    "double_site_presence": quality.double_site_presence,
+    "warehouse_constraint_counts": quality.warehouse_constraint_counts,
     "adhoc_sql": adhoc.adhoc_sql,
     "final_attendance_report": report_bundle.final_attendance_report,
     "streaming_daily_attendance_strict": streaming.streaming_daily_attendance_strict,

@@ -15,3 +15,9 @@ def parse_text_time(text: Column) -> Column:
     accepted form or names no real date and time (e.g. 2024-02-30, 24:00)."""
     shaped = text.rlike(TEXT_TIME_PATTERN)
     return F.when(shaped, F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
+
+
+def parse_day_first_time(text: Column) -> Column:
+    """The zoneless timestamp of a text in the exact form DD/MM/YYYY HH:MM, or NULL."""
+    form = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
+    return F.when(text.rlike(form), F.regexp_replace(text, form, "$3-$2-$1 $4").try_cast("timestamp_ntz"))
