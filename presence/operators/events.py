@@ -71,41 +71,56 @@ def events_for_range(events: DataFrame, start: dt.date, end: dt.date) -> DataFra
     return inside.unionByName(edges)
 
 
-def with_neighbours(events: DataFrame, previous: bool = False,
-                    bucket_minutes: int = 60) -> DataFrame:
-    """Add ``next_id``, ``next_time``, ``next_type`` (and ``prev_*``) per event.
+def busy_badges(events: DataFrame, most_events: int, most_badges: int = 100_000) -> DataFrame:
+    """Badges with over ``most_events`` events, the busiest ``most_badges`` of them.
 
-    ``events`` must hold one row per event_id.  A plain window partitioned by
-    badge would sort a badge's whole history in one task, which a shared
-    card holding a large share of all swipes turns into a straggler.  Instead
-    each badge's timeline is cut into clock-hour buckets:
-
-    1. a window partitioned by (badge, hour) finds neighbours inside the
-       bucket; most events have both there;
-    2. only the first and last event of each non-empty (badge, hour) can have
-       a neighbour in another bucket.  Ordered per badge, these boundary rows
-       alternate first/last, so a second window over them alone gives the
-       last event of the previous bucket and the first event of the next.
-       A badge has at most two boundary rows per hour it was active, so this
-       window stays small however many swipes one card has.
-
-    The result equals lead()/lag() over the badge ordered by (time, id).
-    ``bucket_minutes`` sets the slice width: finer slices spread a card that
-    swipes very densely over more tasks, at the cost of more boundary rows.
+    Small enough to broadcast.  A badge beyond them has at most a 100,000th of all events.
     """
-    bucket = hour_bucket("event_time") if bucket_minutes == 60 else \
-        minute_bucket("event_time", bucket_minutes)
-    bucketed = events.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy("badge_id", "_bucket").orderBy("event_time", "event_id")
-    local = bucketed.withColumn("_next", F.lead(_event_struct()).over(in_bucket)) \
-                    .withColumn("_prev", F.lag(_event_struct()).over(in_bucket))
-    is_edge = F.col("_next").isNull() | F.col("_prev").isNull()
+    counts = events.groupBy("badge_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > most_events).orderBy(F.desc("n")).limit(most_badges).select("badge_id")
+
+
+def _sliced_neighbours(events: DataFrame, bucket_minutes: int) -> DataFrame:
+    """Add ``_next`` and ``_prev`` without sorting a badge's whole timeline in one task.
 
+    Each badge's timeline is cut into slices:
+
+    1. a window partitioned by (badge, slice) finds neighbours inside the slice;
+    2. only the first and last event of a slice can have a neighbour in another.
+       A second window over these alone finds the last event of the slice before
+       and the first of the next.
+    """
+    bucket = hour_bucket("event_time") if bucket_minutes == 60 else minute_bucket("event_time", bucket_minutes)
+    local = _window_neighbours(events.withColumn("_bucket", bucket), "badge_id", "_bucket")
+    is_edge = F.col("_next").isNull() | F.col("_prev").isNull()
     across = Window.partitionBy("badge_id").orderBy("event_time", "event_id")
     edges = (local.where(is_edge)
                   .withColumn("_next", F.coalesce(F.col("_next"), F.lead(_event_struct()).over(across)))
                   .withColumn("_prev", F.coalesce(F.col("_prev"), F.lag(_event_struct()).over(across))))
-    both = local.where(~is_edge).unionByName(edges)
+    return local.where(~is_edge).unionByName(edges).drop("_bucket")
+
+
+def _window_neighbours(events: DataFrame, *keys: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("event_time", "event_id")
+    return events.withColumns({"_next": F.lead(_event_struct()).over(in_order),
+                               "_prev": F.lag(_event_struct()).over(in_order)})
+
+
+def with_neighbours(events: DataFrame, previous: bool = False, bucket_minutes: int = 60,
+                    busy_events: int = 1_000_000) -> DataFrame:
+    """Add ``next_id``, ``next_time``, ``next_type`` (and ``prev_*``) per event.
+
+    ``events`` must hold one row per event_id.  One window partitioned by badge
+    pairs almost everyone's events.  Only badges with over ``busy_events`` of them,
+    such as a shared card that holds a large share of all swipes, are paired slice
+    by slice, so that no task has to sort such a card's whole history.
+
+    The result equals lead()/lag() over the badge ordered by (time, id), whatever
+    ``busy_events`` and the slices' width ``bucket_minutes`` are.
+    """
+    busy = F.broadcast(busy_badges(events, busy_events))
+    both = _window_neighbours(events.join(busy, "badge_id", "left_anti"), "badge_id").unionByName(
+        _sliced_neighbours(events.join(busy, "badge_id", "left_semi"), bucket_minutes))
 
     cols = [c for c in events.columns] + [
         F.col("_next")["id"].alias("next_id"),
@@ -121,9 +136,9 @@ def with_neighbours(events: DataFrame, previous: bool = False,
     return both.select(*cols)
 
 
-def with_next_event(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+def with_next_event(events: DataFrame) -> DataFrame:
     """Add the successor's ``next_id``, ``next_time`` and ``next_type``."""
-    return with_neighbours(events, previous=False, bucket_minutes=bucket_minutes)
+    return with_neighbours(events)
 
 
 def role_flag(df: DataFrame, teachers: DataFrame, label_teacher: str = "teacher",

@@ -28,11 +28,12 @@ def _frame(spark, events):
 
 
 @SETTINGS
-@given(st.lists(EVENT, min_size=1, max_size=60), st.sampled_from([60, 7, 1440]))
-def test_bucketed_neighbours_equal_plain_window(spark, events, minutes):
+@given(st.lists(EVENT, min_size=1, max_size=60), st.sampled_from([60, 7, 1440]),
+       st.sampled_from([0, 10, 1_000_000]))
+def test_sliced_neighbours_equal_plain_window(spark, events, minutes, busy_events):
     df = _frame(spark, events)
     got = {r.event_id: (r.next_id, r.prev_id)
-           for r in with_neighbours(df, previous=True, bucket_minutes=minutes).collect()}
+           for r in with_neighbours(df, previous=True, bucket_minutes=minutes, busy_events=busy_events).collect()}
     w = Window.partitionBy("badge_id").orderBy("event_time", "event_id")
     want = {r.event_id: (r.n, r.p) for r in df.select(
         "event_id", F.lead("event_id").over(w).alias("n"), F.lag("event_id").over(w).alias("p")).collect()}
