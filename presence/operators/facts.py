@@ -70,13 +70,6 @@ def strict_daily_fact(swipes: DataFrame, start: dt.date, end: dt.date,
                                    keep_micros)
 
 
-def strict_fact_from_range_events(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Strict daily fact from events already reduced to a range: the range's
-    events plus each badge's boundary events (copies allowed)."""
-    cols = ["event_id", "badge_id", "event_time", "event_type"]
-    return strict_fact_from_paired(with_next_event(one_per_event(events.select(*cols))), start, end)
-
-
 def strict_fact_from_paired(paired: DataFrame, start: dt.date, end: dt.date,
                             keep_micros: bool = False) -> DataFrame:
     return strict_fact_from_pieces(strict_pieces(paired, start, end), keep_micros)

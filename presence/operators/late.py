@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presence.operators.events import clean_events
+from presence.operators.events import EVENT_COLUMNS, clean_events, one_per_event
+from presence.operators.facts import strict_fact_from_pieces, strict_pieces
 
 
 def event_key() -> F.Column:
@@ -76,17 +77,25 @@ def affected_days(all_events: DataFrame, late_ids: DataFrame,
                   .distinct())
 
 
-def boundary_events(summary: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Per badge, the last event before ``start`` and the first after ``end``,
-    read from a day summary instead of the event log."""
-    bounds = (summary.where((F.col("date_id") < F.lit(start)) | (F.col("date_id") > F.lit(end)))
-              .groupBy("badge_id").agg(
-                  F.max(F.when(F.col("date_id") < F.lit(start), F.col("last_event"))).alias("before"),
-                  F.min(F.when(F.col("date_id") > F.lit(end), F.col("first_event"))).alias("after")))
-    return (bounds.select("badge_id", F.explode(F.array("before", "after")).alias("e"))
-            .where(F.col("e").isNotNull())
-            .select(F.col("e.event_id").alias("event_id"), "badge_id",
-                    F.col("e.event_time").alias("event_time"), F.col("e.event_type").alias("event_type")))
+def strict_fact_of_days(events: DataFrame, summary: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Strict daily fact of just ``days``, which need not be neighbours.
+
+    ``events`` holds at least those days' events (copies allowed) and ``summary`` the
+    day summary of all events.  Sessions within a day are paired from the day's
+    events.  A session that crosses midnight goes from a badge's last event of one
+    active day to its first of the next, so the summary alone gives it.
+    """
+    day = F.to_date("event_time")
+    rows = one_per_event(events.where(day.between(F.lit(min(days)), F.lit(max(days))) & day.isin(*days))
+                         .select(*EVENT_COLUMNS))
+    in_day = Window.partitionBy("badge_id", day).orderBy("event_time", "event_id")
+    within = rows.select("badge_id", event_key().alias("event"), F.lead(event_key()).over(in_day).alias("next"))
+    by_day = Window.partitionBy("badge_id").orderBy("date_id")
+    across = summary.select("badge_id", F.col("last_event").alias("event"), F.lead("first_event").over(by_day).alias("next"))
+    paired = within.unionByName(across).select(
+        "badge_id", "event.event_time", "event.event_type", F.col("next.event_time").alias("next_time"),
+        F.col("next.event_type").alias("next_type"))
+    return strict_fact_from_pieces(strict_pieces(paired, min(days), max(days)).where(F.col("date_id").isin(*days)))
 
 
 def split_by_ingestion(swipes: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:

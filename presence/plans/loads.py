@@ -18,7 +18,7 @@ from presence.operators.facts import (
     strict_daily_fact,
 )
 from presence.operators.keys import dense_keys
-from presence.operators.late import affected_days, day_summary, late_events
+from presence.operators.late import affected_days, day_summary, late_events, strict_fact_of_days
 from presence.operators.nightly import published_daily_fact
 from presence.schemas import DAILY_FACT_COLUMNS, MONTHLY_FACT_COLUMNS
 from presence.session import configure, table_location
@@ -120,16 +120,17 @@ def repair_late_days(swipes: DataFrame, late: DataFrame, table: str,
                      start: dt.date, end: dt.date) -> list[dt.date]:
     """Rewrite only the strict-fact days that the ``late`` events can change.
 
-    The late badges' other events count only through a summary of their days.
+    Other days' events count only through a summary of each badge's days.
     Returns the rewritten days.  The set is bounded by the range length, so
     it is collected to plan the rewrite.
     """
-    summary = day_summary(valid_events(swipes)).join(late.select("badge_id").distinct(), "badge_id", "left_semi")
-    changed = affected_days(late, late.select("event_id"), start, end, summary)
+    summary = day_summary(valid_events(swipes))
+    own = summary.join(late.select("badge_id").distinct(), "badge_id", "left_semi")
+    changed = affected_days(late, late.select("event_id"), start, end, own)
     days = sorted(r.date_id for r in changed.collect())
     if not days:
         return days
-    fact = strict_daily_fact(swipes, days[0], days[-1])
+    fact = strict_fact_of_days(valid_events(swipes), summary, days)
     replace_days(fact, table, days[0], days[-1], only_days=days)
     return days
 

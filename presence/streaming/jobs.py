@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presence.functions.time import MICROS_PER_HOUR, hour_bucket, micros_between
-from presence.operators.facts import strict_fact_from_range_events
-from presence.operators.late import affected_days, boundary_events, day_summary, merge_day_summaries
+from presence.operators.late import affected_days, day_summary, merge_day_summaries, strict_fact_of_days
 from presence.plans.loads import TERM
 from presence.session import configure, table_location
 from presence.sinks.tables import (
@@ -52,8 +51,8 @@ def strict_fact_batch_writer(events_table: str, fact_table: str, start: dt.date,
     """foreachBatch body keeping the strict daily fact current.
 
     Each batch adds its own part to a per-badge-day summary.  The summary gives
-    the days the new events can change and each badge's boundary events; raw
-    events are read only for those days' date range (partition pruning).
+    the days the new events can change and the sessions that cross midnight; raw
+    events are read only for those days (partition pruning).
 
     A batch writes no part of the summary but its own, and parts merge by
     minimum and maximum.  So a stop at any step loses nothing that an earlier
@@ -73,16 +72,11 @@ def strict_fact_batch_writer(events_table: str, fact_table: str, start: dt.date,
         changed = affected_days(rows.select(*EVENT_COLS), rows.select("event_id"), start, end, own)
         days = sorted(r.date_id for r in changed.collect())
         if days:
-            lo, hi = days[0], days[-1]
-            window = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-            stored = stored_events(spark, events_table, window)
-            inside = rows.select(*EVENT_COLS, "ingested_at").where(
-                F.to_date("event_time").between(F.lit(lo), F.lit(hi)))
+            events = rows.select(*EVENT_COLS)
+            stored = stored_events(spark, events_table, days)
             if stored is not None:
-                inside = stored.unionByName(inside)
-            events = inside.select(*EVENT_COLS).unionByName(boundary_events(summary, lo, hi))
-            fact = strict_fact_from_range_events(events, lo, hi)
-            replace_days(fact, fact_table, lo, hi, only_days=days)
+                events = events.unionByName(stored.select(*EVENT_COLS))
+            replace_days(strict_fact_of_days(events, summary, days), fact_table, days[0], days[-1], only_days=days)
         append_events(rows, events_table)
         rows.unpersist()
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from presence.operators.events import with_neighbours
 from presence.operators.facts import strict_daily_fact
 from presence.operators.keys import dense_keys
+from presence.operators.late import day_summary, strict_fact_of_days
+from presence.operators.nightly import published_daily_fact
 from presence.schemas import BADGE_SWIPES
 
 BASE = dt.datetime(2026, 1, 5)
@@ -83,3 +85,27 @@ def test_affected_days_equal_neighbour_dates(spark, events, data):
                 want.add(d)
                 d += dt.timedelta(days=1)
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(st.lists(EVENT, min_size=1, max_size=50), st.sets(st.integers(min_value=0, max_value=4), min_size=1))
+def test_separate_days_equal_those_of_a_whole_load(spark, events, offsets):
+    df = _frame(spark, events).withColumn("ingested_at", F.col("event_time"))
+    days = sorted(BASE.date() + dt.timedelta(days=i) for i in offsets)
+    known = df.where(F.to_date("event_time").isin(*days))
+    got = strict_fact_of_days(known.unionByName(known), day_summary(df), days)
+    whole = strict_daily_fact(df, days[0], days[-1])
+    assert sorted(got.collect()) == sorted(whole.where(F.col("date_id").isin(*days)).collect())
+
+
+@SETTINGS
+@given(st.lists(EVENT, min_size=1, max_size=50), st.lists(st.integers(min_value=-60, max_value=60), min_size=50, max_size=50))
+def test_nightly_facts_equal_a_load_of_the_swipes_known_each_night(spark, events, hours_late):
+    late = spark.createDataFrame([(i + 1, h) for i, h in enumerate(hours_late)], "event_id long, hours int")
+    df = _frame(spark, events).join(late, "event_id").selectExpr(
+        "event_id", "badge_id", "event_time", "event_type", "event_time + make_dt_interval(0, hours) as ingested_at").persist()
+    days = [BASE.date() + dt.timedelta(days=i) for i in range(-1, 4)]
+    got = published_daily_fact(df, days[0], days[-1]).collect()
+    want = [r for d in days for r in strict_daily_fact(
+        df.where(F.to_date("ingested_at") <= F.lit(d)), d, d).collect()]
+    assert sorted(got) == sorted(want)
