@@ -84,7 +84,3 @@ def split_words(text: bytes) -> list[bytes]:
     not where a special string may stand, which counts only as it is written.
     """
     return text.split() if b"<|" in text else text.lower().split()
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
