@@ -1,9 +1,9 @@
 """Removal of passages that repeat within or across documents.
 
 Every line is normalised and hashed, and the digests are grouped over all documents.
-The earliest occurrence of a line stays.  Later ones go where they form a passage:
-neighbouring repeated lines that together have at least ``min_words`` words.  Short
-lines that merely happen to recur thus stay where they are.
+The earliest occurrence of a line stays.  Later ones go if the line is too long to recur
+by chance (``line_words`` words).  Shorter ones go where they are part of a passage:
+neighbouring repeated lines that together have at least ``min_words`` words.
 """
 
 from __future__ import annotations
@@ -21,38 +21,46 @@ _TERM = re.compile(r"[^\W_]+")
 CUT_SCHEMA = "text string, removed array<struct<start: int, end: int>>"
 
 
-def cut_lines(text: str, repeated: set[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
+def cut_lines(text: str, repeated: set[int], min_words: int, line_words: int = 8) -> tuple[str, list[tuple[int, int]]]:
     """``text`` without its repeated passages, and their [start, end) offsets in it.
 
-    ``repeated`` has the numbers of the lines that occur earlier elsewhere.  Lines
-    without letters or digits belong to the passage around them.
+    ``repeated`` has the numbers of the lines that occur earlier elsewhere.  Those of
+    ``line_words`` or more go wherever they stand, shorter ones with a run of at least
+    ``min_words``.  Lines without letters or digits belong to the passage around them.
     """
     kept: list[str] = []
     removed: list[tuple[int, int]] = []
     run: list[tuple[int, str, int]] = []
 
-    def close() -> None:
+    def close(run: list[tuple[int, str, int]], whole: bool) -> None:
+        after: list[str] = []
         while run and not run[-1][2]:  # blank lines at the end stay
             after.insert(0, run.pop()[1])
-        if sum(n for _, _, n in run) >= min_words:
+        if whole and run:
             removed.append((run[0][0], run[-1][0] + len(run[-1][1])))
-        else:
-            kept.extend(line for _, line, _ in run)
+        elif run:
+            part: list[tuple[int, str, int]] = []
+            for line in run:
+                if line[2] >= line_words or part and not line[2]:
+                    part.append(line)
+                else:
+                    close(part, True)
+                    part = []
+                    kept.append(line[1])
+            close(part, True)
         kept.extend(after)
-        run.clear()
-        after.clear()
 
-    after: list[str] = []
     start = 0
     for number, line in enumerate(text.split("\n")):
         words = len(_TERM.findall(line))
         if number in repeated or run and not words:
             run.append((start, line, words))
         else:
-            close()
+            close(run, sum(n for _, _, n in run) >= min_words)
+            run = []
             kept.append(line)
         start += len(line) + 1
-    close()
+    close(run, sum(n for _, _, n in run) >= min_words)
     return "\n".join(kept), removed
 
 
@@ -71,7 +79,7 @@ def _repeated_lines(rows: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             min_words: int = 30) -> DataFrame:
+                             min_words: int = 30, line_words: int = 8) -> DataFrame:
     """(row, text, removed) for every row of ``docs``.
 
     ``row`` is the input row as a struct, ``text`` what stays of its text and
@@ -87,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     @F.pandas_udf(CUT_SCHEMA)
     def cut(text: pd.Series, lines: pd.Series) -> pd.DataFrame:
-        done = [(None, None) if t is None else cut_lines(t, set(n), min_words)
+        done = [(None, None) if t is None else cut_lines(t, set(n), min_words, line_words)
                 for t, n in zip(text, lines)]
         return pd.DataFrame(done, columns=["text", "removed"])
 

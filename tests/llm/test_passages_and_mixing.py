@@ -24,6 +24,20 @@ def test_offsets_cut_out_what_went():
     assert kept == "aé\nz" and text[slice(*removed[0])] == f"{PASSAGE}\n\n{PASSAGE}"
 
 
+def test_repeated_line_goes_even_alone(spark):
+    notice = "Subscribe to our letter for more stories like this"
+    docs = spark.createDataFrame([(i, f"own {i}\n{notice}\nmore {i}\nread on") for i in range(4)], "doc_id long, text string")
+    got = {r.row.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in remove_repeated_passages(docs).collect()}
+    assert got.pop(0) == (f"own 0\n{notice}\nmore 0\nread on", [])
+    assert got == {i: (f"own {i}\nmore {i}\nread on", [(6, 6 + len(notice))]) for i in (1, 2, 3)}
+
+
+def test_short_lines_beside_a_long_one_stay():
+    long_one = "a b c d e f g h"
+    kept, removed = cut_lines(f"x y\n{long_one}\n\n{long_one}\n\nz", {0, 1, 3, 5}, 30)
+    assert kept == "x y\n\nz" and removed == [(4, 6 + 2 * len(long_one))]
+
+
 def test_passages_of_odd_rows(odd_docs):
     found = remove_repeated_passages(odd_docs)
     assert found.count() == odd_docs.count()
