@@ -1,10 +1,12 @@
 """Licence notices in documents, found by MinHash and confirmed by their word shingles.
 
-A notice is looked for in overlapping windows of about its own length.  A window and a
+Notices of ten words or more are compared by runs of five words, shorter ones by runs of
+three.  A notice is looked for in overlapping windows of about its own length.  A window and a
 notice have a MinHash value in common with the chance of their shingles' similarity.
 Every value is a band of its own, so with 24 bands a window that holds four fifths of a
 notice is missed less than once in ten thousand times.  The notice's shingles are then
-looked up in the window.
+looked up in the window.  Where notices overlap, one that is there in full goes before
+others, and then the one with more words in the text.
 """
 
 from __future__ import annotations
@@ -21,7 +23,38 @@ from pyspark.sql import functions as F
 
 from presence.llm.common import Recent, bounded_batches, read_documents
 
-#: Notices that software and texts commonly carry, by SPDX identifier.
+#: What licences are called, by SPDX identifier, or by family where no version is named.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "Apache": ["Apache License"],
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "BSD": ["BSD License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0", "EPL 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0", "CC0", "Creative Commons Zero"],
+}
+for _short, _long, _versions in [("GPL", "General", "123"), ("LGPL", "Lesser General", ["2.1", "3"]), ("AGPL", "Affero General", "3")]:
+    NAMES[_short] = [f"GNU {_long} Public License", f"GNU {_short}", _short]
+    for _v in _versions:
+        NAMES[f"{_short}-{_v if '.' in _v else _v + '.0'}"] = [
+            name for full in NAMES[_short] for name in (f"{full} version {_v}", f"{full} v{_v}", f"{full} {_v}")
+        ] + [f"{_short}v{_v}", f"GNU {_short}v{_v}"] + ([] if "." in _v else [f"{full} version {_v}.0" for full in NAMES[_short]])
+for _short, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _v, _port in [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")]:
+        NAMES[f"CC-{_short}-{_v}"] = [f"CC {_short} {_v}", f"Creative Commons {_long} {_v}",
+                                      f"Creative Commons {_long} {_v} {_port} License"]
+
+#: Notices that software and texts commonly carry, by the same identifiers.  Without one,
+#: the identifiers that follow in the text name the licence.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
@@ -37,9 +70,35 @@ NOTICES = [
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    (None, "SPDX-License-Identifier"),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation"),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License v1.0 which accompanies this distribution"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                "and accompanying documentation covered by this license"),
 ]
+NOTICES += [(key, f"{verb} under {link}{name}") for key, names in NAMES.items() for name in names
+            for verb in ("Licensed", "Released", "Distributed", "Published", "Available")
+            for link in ("", "the ", "a ", "the terms of the ")]
 
 _WORD = re.compile(r"[^\W_]+")
+_IDENTIFIER = r"\(*[A-Za-z0-9](?:[\w.+:-]*[\w+])?\)*"
+_STATED = re.compile(rf":[ \t]*({_IDENTIFIER}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_IDENTIFIER})*)")
 _MIX = np.random.default_rng(11).integers(1, 1 << 63, (2, 64), dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -58,9 +117,20 @@ def minhashes(shingles: np.ndarray, bands: int) -> np.ndarray:
     return (shingles[None, :] ^ _MIX[0, :bands, None]) * _MIX[1, :bands, None]
 
 
+def stated_license(text: str, at: int) -> tuple[str, int] | None:
+    """The licence expression after a colon at ``at``, and where it ends."""
+    found = _STATED.match(text, at)
+    if not found:
+        return None
+    name, end = found[1], found.end()
+    while name.count(")") > name.count("("):  # closes what began before the notice
+        name, end = name[:-1], end - 1
+    return name, end
+
+
 @dataclass
 class Notice:
-    name: str
+    name: str | None
     shingles: np.ndarray
     least: np.ndarray
 
@@ -68,28 +138,56 @@ class Notice:
 class NoticeFinder:
     """Finds notices in texts."""
 
-    def __init__(self, notices: list[tuple[str, str]], similarity: float, bands: int) -> None:
-        self.table, self.similarity, self.bands = Recent(xxhash.xxh64_intdigest), similarity, bands
-        self.notices = []
+    def __init__(self, notices: list[tuple[str | None, str]], similarity: float, bands: int) -> None:
+        self.table, self.similarity = Recent(xxhash.xxh64_intdigest), similarity
+        by_size: dict[int, list[Notice]] = {}
         for name, text in notices:
-            shingles = np.unique(shingle_hashes(self._words(_WORD.findall(text.lower()))))
+            words = self._words(text)
+            size = 5 if len(words) >= 10 else 3
+            shingles = np.unique(shingle_hashes(words, size))
             if not len(shingles):
-                raise ValueError(f"the notice {name!r} has fewer than five words")
-            self.notices.append(Notice(name, shingles, minhashes(shingles, bands).min(1)))
-        # A window can only collide through a shingle that is least in some notice.
-        every = np.concatenate([n.shingles for n in self.notices])
-        self.known = np.zeros(1 << 16, bool)
-        self.known[(every >> np.uint64(48)).astype(np.int64)] = True
-
-    def _words(self, words: list[str]) -> np.ndarray:
+                raise ValueError(f"the notice {text!r} has fewer than three words")
+            by_size.setdefault(size, []).append(Notice(name, shingles, minhashes(shingles, bands).min(1)))
+        self.scans = [_Scan(size, some, similarity, bands) for size, some in by_size.items()]
+
+    def _words(self, text: str) -> np.ndarray:
+        words = _WORD.findall(text.lower().replace("licence", "license"))
         return np.fromiter(map(self.table.__getitem__, words), np.uint64, len(words))
 
-    def find(self, text: str) -> list[tuple[str, int, int, float]]:
+    def find(self, text: str) -> list[tuple[str | None, int, int, float]]:
         """(name, first word, word after the last, containment) of each notice in a text."""
-        shingles = shingle_hashes(self._words(_WORD.findall(text.lower())))
-        places = np.flatnonzero(self.known[(shingles >> np.uint64(48)).astype(np.int64)])
-        found: list[tuple[str, int, int, float]] = []
-        for notice in self.notices if len(places) else []:
+        words = self._words(text)
+        found = [x for scan in self.scans for x in scan.find(words)]
+        chosen: list[tuple[str | None, int, int, float]] = []
+        for one in sorted(found, key=lambda x: (x[3] < 1, x[1] - x[2], -x[3], x[1], x[0] or "")):
+            if all(one[2] <= other[1] or other[2] <= one[1] for other in chosen):
+                chosen.append(one)
+        return sorted(chosen, key=lambda x: x[1])
+
+
+class _Scan:
+    """Finds the notices that are compared by runs of ``size`` words."""
+
+    def __init__(self, size: int, notices: list[Notice], similarity: float, bands: int) -> None:
+        self.size, self.notices, self.similarity, self.bands = size, notices, similarity, bands
+        every = np.concatenate([n.shingles for n in notices])
+        self.every, place = np.unique(every, return_inverse=True)
+        owner = np.repeat(np.arange(len(notices)), [len(n.shingles) for n in notices])
+        self.owners = np.split(owner[np.argsort(place, kind="stable")], np.cumsum(np.bincount(place))[:-1])
+        self.needed = np.array([similarity * len(n.shingles) - 1e-9 for n in notices])
+        self.known = np.zeros(1 << 20, bool)  # by the first bits, to pass over most shingles at once
+        self.known[(self.every >> np.uint64(44)).astype(np.int64)] = True
+
+    def find(self, words: np.ndarray) -> list[tuple[str | None, int, int, float]]:
+        shingles = shingle_hashes(words, self.size)
+        places = np.flatnonzero(self.known[(shingles >> np.uint64(44)).astype(np.int64)])
+        places = places[np.isin(shingles[places], self.every)] if len(places) else places
+        if not len(places):
+            return []
+        there = np.searchsorted(self.every, np.unique(shingles[places]))
+        shared = np.bincount(np.concatenate([self.owners[i] for i in there]), minlength=len(self.notices))
+        found: list[tuple[str | None, int, int, float]] = []
+        for notice in (self.notices[i] for i in np.flatnonzero(shared >= self.needed)):
             hits = places[np.isin(shingles[places], notice.shingles)]
             width, after = len(notice.shingles), 0
             step = max(1, width // 4)
@@ -105,16 +203,16 @@ class NoticeFinder:
                 if best[0] >= self.similarity:
                     inside = hits[(hits >= best[1]) & (hits < best[1] + width + step - 1)]
                     after = int(inside[-1]) + 1
-                    found.append((notice.name, int(inside[0]), after + 4, best[0]))
-        return sorted(found, key=lambda x: (x[1], x[0]))
+                    found.append((notice.name, int(inside[0]), after + self.size - 1, best[0]))
+        return found
 
 
-def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, similarity: float = 0.8,
+def find_notices(docs: DataFrame, notices: list[tuple[str | None, str]] = NOTICES, similarity: float = 0.8,
                  bands: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, license, start, end, containment): one row for each notice in a document.
 
     ``start`` and ``end`` are code-point offsets of the notice in the text, and
-    ``containment`` the share of its five-word shingles that are there.  Documents
+    ``containment`` the share of its word shingles that are there.  Documents
     without a notice, null and empty texts give no row; repeated rows give their own.
     """
     bounded_batches(docs.sparkSession)
@@ -129,8 +227,14 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, simi
                 found = finder.find(text or "")
                 spans = [m.span() for m in _WORD.finditer(text)] if found else []
                 for name, first, last, share in found:
+                    end = spans[last - 1][1]
+                    if name is None:
+                        stated = stated_license(text, end)
+                        if not stated:
+                            continue
+                        name, end = stated
                     source.append(row)
-                    out.append((name, spans[first][0], spans[last - 1][1], share))
+                    out.append((name, spans[first][0], end, share))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(source)), *map(pa.array, zip(*out), kinds)],

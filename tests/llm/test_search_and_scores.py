@@ -92,3 +92,23 @@ def test_notices_are_found_where_they_stand(spark, odd_docs):
     assert text[got[1].start:got[1].end] == NOTICES[0][1]
     assert got[2].license == "MIT" and 0.8 <= got[2].containment < 1
     assert find_notices(odd_docs).count() == 0 and find_notices(odd_docs.limit(0)).count() == 0
+
+
+def test_short_notices_and_their_licences(spark):
+    want = {
+        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Licensed under the MIT License": "MIT",
+        "Distributed under the terms of the GNU Lesser General Public Licence, version 2.1": "LGPL-2.1",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "Released under the GNU Affero General Public License v3": "AGPL-3.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "(SPDX-License-Identifier: MIT)": "MIT",
+        "SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR EPL-2.0.":
+            "(GPL-2.0-only WITH Classpath-exception-2.0) OR EPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "The SPDX-License-Identifier says which rights are reserved under the law": None,
+    }
+    docs = spark.createDataFrame([(i, f"Before it. {text}\nAfter it.") for i, text in enumerate(want)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in find_notices(docs).collect())
+    assert got == [(i, name) for i, name in enumerate(want.values()) if name]
