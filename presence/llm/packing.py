@@ -9,6 +9,9 @@ Bin completion takes the longest length left and enumerates the fillings of the
 beside it, longer lengths first.  A branch ends when even the best sum still in reach
 wastes no less than the best filling so far.  The filling is repeated as often as the
 counts allow.
+
+If the total length would allow fewer sequences, the documents of the last ones, where
+lengths are sparse, are packed again by branch and bound over whole packings.
 """
 
 from __future__ import annotations
@@ -83,7 +86,90 @@ def fill_sequences(counts: np.ndarray, capacity: int) -> list[Run]:
             for n in filling:
                 counts[n] -= times
             runs.append(Run(filling, times))
-    return runs
+    total = sum(sum(r.filling) * r.times for r in runs)
+    return runs if sum(r.times for r in runs) <= -(-total // capacity) else repack_last(runs, capacity)
+
+
+def repack_last(runs: list[Run], capacity: int, most: int = 60, steps: int = 100_000) -> list[Run]:
+    """``runs`` with their last sequences, of up to ``most`` documents, packed into fewer if possible.
+
+    ``steps`` bounds the search; the best packing found by then is taken.
+    """
+    kept, last = list(runs), []
+    while kept and sum(map(len, last)) + len(kept[-1].filling) <= most:
+        run = kept.pop()
+        last.append(run.filling)
+        if run.times > 1:
+            kept.append(Run(run.filling, run.times - 1))
+    lengths = tuple(sorted((n for filling in last for n in filling), reverse=True))
+    best = min(last, best_fit(lengths, capacity), key=len)
+    search = _Search(capacity, steps)
+    while len(best) > -(-sum(lengths) // capacity):
+        fewer = search.pack(lengths, len(best) - 1)
+        if fewer is None:
+            break
+        best = fewer
+    return kept + [Run(filling, 1) for filling in best]
+
+
+def best_fit(lengths: tuple[int, ...], capacity: int) -> list[tuple[int, ...]]:
+    """Each of ``lengths`` in turn where it leaves the least room."""
+    packed: list[tuple[int, ...]] = []
+    for n in lengths:
+        fits = [i for i, filling in enumerate(packed) if sum(filling) + n <= capacity]
+        if fits:
+            packed[max(fits, key=lambda i: sum(packed[i]))] += (n,)
+        else:
+            packed.append((n,))
+    return packed
+
+
+class _Search:
+    """Branch and bound over packings; ``steps`` are shared by all calls."""
+
+    def __init__(self, capacity: int, steps: int) -> None:
+        self.capacity, self.steps = capacity, steps
+        self.failed: set[tuple[tuple[int, ...], int]] = set()
+
+    def pack(self, lengths: tuple[int, ...], sequences: int) -> list[tuple[int, ...]] | None:
+        """``lengths`` (longest first) in at most so many sequences, or None if none was found."""
+        if not lengths:
+            return []
+        spare = sequences * self.capacity - sum(lengths)
+        if spare < 0 or (lengths, sequences) in self.failed:
+            return None
+        for filling in self._fillings(lengths[1:], self.capacity - lengths[0], spare):
+            left = list(lengths[1:])
+            for n in filling:
+                left.remove(n)
+            rest = self.pack(tuple(left), sequences - 1)
+            if rest is not None:
+                return [(lengths[0], *filling), *rest]
+            if not self.steps:
+                return None
+        self.failed.add((lengths, sequences))
+        return None
+
+    def _fillings(self, lengths: tuple[int, ...], room: int, spare: int) -> list[tuple[int, ...]]:
+        """Fillings that leave at most ``spare`` of ``room`` and no place for another length, fullest first."""
+        counts = sorted(Counter(lengths).items(), reverse=True)
+        after = [sum(n * k for n, k in counts[i:]) for i in range(len(counts) + 1)]
+        found: list[tuple[int, tuple[int, ...]]] = []
+        # the last entry is the shortest length passed over
+        stack: list[tuple[int, int, tuple[int, ...], int]] = [(0, room, (), room + 1)]
+        while stack and self.steps:
+            self.steps -= 1
+            i, left, chosen, skipped = stack.pop()
+            if left - after[i] > spare:
+                continue
+            if i == len(counts):
+                if left < skipped:
+                    found.append((left, chosen))
+                continue
+            n, k = counts[i]
+            stack.extend((i + 1, left - n * use, chosen + (n,) * use, n if use < k else skipped)
+                         for use in range(min(k, left // n) + 1))
+        return [chosen for _, chosen in sorted(found, key=lambda x: x[0])]
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0,

@@ -62,4 +62,11 @@ def test_few_documents_need_few_sequences(lengths):
     runs = fill_sequences(np.bincount(lengths, minlength=13), 12)
     assert sorted(n for r in runs for n in r.filling * r.times) == sorted(lengths)
     assert all(sum(r.filling) <= 12 for r in runs)
-    assert sum(r.times for r in runs) <= fewest(lengths, []) + 1
+    assert sum(r.times for r in runs) == fewest(lengths, [])
+
+
+def test_first_full_sequence_is_given_up_for_fewer():
+    lengths = [60, 53, 44, 37, 30, 26, 25, 15, 10]
+    runs = fill_sequences(np.bincount(lengths, minlength=101), 100)
+    assert sorted(n for r in runs for n in r.filling * r.times) == sorted(lengths)
+    assert sum(r.times for r in runs) == 3 and all(sum(r.filling) <= 100 for r in runs)
