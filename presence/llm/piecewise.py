@@ -1,7 +1,8 @@
 """Piecewise fingerprints of documents, which stay alike when part of a text changes.
 
 A rolling hash over the last few bytes decides where a chunk ends, so the same passage
-is cut at the same places wherever it stands.  Each chunk gives one character.  A
+is cut at the same places wherever it stands.  Where the hash gives no end for long, as in
+a repeated word, or too many, the chunk's length decides.  Each chunk gives one character.  A
 fingerprint has the characters for two chunk sizes, one twice the other, and two
 fingerprints are compared by edit distance where they share a size.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import string
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +25,6 @@ from presence.llm.common import bounded_batches, read_documents
 _CHARS = string.ascii_letters + string.digits + "+/"
 _WINDOW = 7
 _FACTORS = np.array([pow(0x01000193, k, 1 << 32) for k in range(_WINDOW)], np.uint32)
-#: Chunks of one size; what follows the last one of them is one chunk.
-MOST_CHUNKS = 160
 
 
 def fingerprint(text: str) -> str:
@@ -38,16 +38,20 @@ def fingerprint(text: str) -> str:
     rolling ^= rolling >> np.uint32(15)
     rolling *= np.uint32(0x85EBCA6B)
     rolling >>= np.uint32(8)
-    ends = np.flatnonzero(rolling & np.uint32((1 << level) - 1) == 0) + 1
-    coarse = ends[rolling[ends - 1] & np.uint32(1 << level) == 0]
-    return f"{level}:{_characters(data, ends)}:{_characters(data, coarse)}"
-
-
-def _characters(data: bytes, ends: np.ndarray) -> str:
-    cuts = [0, *ends[:MOST_CHUNKS].tolist()]
-    if cuts[-1] < len(data):
-        cuts.append(len(data))
-    return "".join(_CHARS[zlib.crc32(data[a:b]) & 63] for a, b in zip(cuts, cuts[1:]))
+    return f"{level}:{_characters(data, rolling, level)}:{_characters(data, rolling, level + 1)}"
+
+
+def _characters(data: bytes, rolling: np.ndarray, level: int) -> str:
+    """One for each chunk; all but the last have from half to four times 2**level bytes."""
+    marks = (np.flatnonzero(rolling & np.uint32((1 << level) - 1) == 0) + 1).tolist()
+    least, most = max(1, (1 << level) // 2), 4 << level
+    found, start = [], 0
+    while start < len(data):
+        i = bisect_left(marks, start + least)
+        end = min(marks[i] if i < len(marks) else len(data), start + most)
+        found.append(_CHARS[zlib.crc32(data[start:end]) & 63])
+        start = end
+    return "".join(found)
 
 
 def likeness(one: str, two: str, run: int = 4) -> float:

@@ -48,6 +48,16 @@ def test_likeness_falls_with_edits():
     assert near[0] == 1 and near[0] > near[1] > near[2] > 0.3 and near[3] == 0
 
 
+def test_half_of_a_repetitive_text_is_recognised():
+    rng = random.Random(6)
+    other = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(400))
+    for part in ("again ", "the same line once more\n", "\0", "x"):
+        text = part * (2400 // len(part))
+        half = len(text) // 2
+        assert likeness(fingerprint(text), fingerprint(text[:half] + other[:half])) > 0.2, part
+        assert 8 <= len(fingerprint(text).split(":")[1]) <= 130, part
+
+
 def learnable(spark):
     """Invented texts of random words; label 1 has a telling word or, for quality, no shouting."""
     rng = random.Random(5)
