@@ -1,47 +1,94 @@
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from presence.llm.mixing import mix_sources, split_blocks, target_sizes
-from presence.llm.passages import cut_lines, remove_repeated_passages
-
-PASSAGE = " ".join(f"word{i}" for i in range(40))
-
+from presence.llm.passages import remove_repeated_passages
+from presence.llm.shingles import WordHashes, run_hashes
 
-def test_passage_stays_only_where_it_comes_first(spark):
-    docs = spark.createDataFrame([
-        (3, f"own three\n{PASSAGE.upper()}!!\nend", 0), (1, f"own one\n{PASSAGE}", 0), (2, f"{PASSAGE}\nshort\n{PASSAGE}", 0),
-        (4, "own four\nshort", 0), (5, None, 0), (6, "", 0)], "doc_id long, text string, removed int")
-    got = {r.row.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in remove_repeated_passages(docs).collect()}
-    assert got[1] == (f"own one\n{PASSAGE}", []) and got[4] == ("own four\nshort", [])
-    assert got[3] == ("own three\nend", [(10, 12 + len(PASSAGE))])
-    assert got[2][0] == "" or got[2][0] == "short"
-    assert got[5] == (None, []) and got[6] == ("", [])
+PASSAGE = " ".join(f"word{i}" for i in range(60))
 
 
-def test_offsets_cut_out_what_went():
-    text = f"aé\n{PASSAGE}\n\n{PASSAGE}\nz"
-    kept, removed = cut_lines(text, {1, 3}, 30)
-    assert kept == "aé\nz" and text[slice(*removed[0])] == f"{PASSAGE}\n\n{PASSAGE}"
+def _cleaned(spark, docs):
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    return {r.row.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in remove_repeated_passages(table).collect()}
 
 
-def test_repeated_line_goes_even_alone(spark):
-    notice = "Subscribe to our letter for more stories like this"
-    docs = spark.createDataFrame([(i, f"own {i}\n{notice}\nmore {i}\nread on") for i in range(4)], "doc_id long, text string")
-    got = {r.row.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in remove_repeated_passages(docs).collect()}
-    assert got.pop(0) == (f"own 0\n{notice}\nmore 0\nread on", [])
-    assert got == {i: (f"own {i}\nmore {i}\nread on", [(6, 6 + len(notice))]) for i in (1, 2, 3)}
-
-
-def test_short_lines_beside_a_long_one_stay():
-    long_one = "a b c d e f g h"
-    kept, removed = cut_lines(f"x y\n{long_one}\n\n{long_one}\n\nz", {0, 1, 3, 5}, 30)
-    assert kept == "x y\n\nz" and removed == [(4, 6 + 2 * len(long_one))]
+def test_passage_stays_only_where_it_comes_first(spark):
+    got = _cleaned(spark, [(3, f"own three\n{PASSAGE.upper()}!!\nend"), (1, f"own one\n{PASSAGE}"), (2, f"{PASSAGE}\nshort\n{PASSAGE}"),
+                           (4, "own four\nshort"), (5, None), (6, ""), (7, f'"{PASSAGE}"')])
+    assert got[1] == (f"own one\n{PASSAGE}", []) and got[4] == ("own four\nshort", [])
+    assert got[3] == ("own three\nend", [(10, 13 + len(PASSAGE))])
+    assert got[2] == ("short\n", [(0, len(PASSAGE) + 1), (len(PASSAGE) + 7, 2 * len(PASSAGE) + 7)])
+    assert got[5] == (None, []) and got[6] == ("", []) and got[7][0] == ""
+
+
+def test_passage_inside_a_sentence_goes(spark):
+    got = _cleaned(spark, [(i, f"{i} said on the {i}th day that {PASSAGE} and so it was with number {i} too") for i in range(9)])
+    assert got[0][1] == []
+    for i in range(1, 9):
+        text, ((start, end),) = got[i]
+        assert text.startswith(f"{i} said on the {i}th day that ") and text.endswith(f"and so it was with number {i} too")
+        assert len(PASSAGE.split()) - len(set(text.split()) & set(PASSAGE.split())) >= 38
+
+
+def test_common_lines_and_sentences_stay(spark):
+    notice = "Subscribe to our letter for more stories like this one"
+    docs = [(i, f"own {i}\n{notice}\nmore {i}\n{notice}\nread on") for i in range(5)]
+    assert _cleaned(spark, docs) == {i: (text, []) for i, text in docs}
+
+
+def test_passages_match_a_plain_run(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdef", k=4))
+    shared = [" ".join(word() for _ in range(rng.randrange(20, 90))) for _ in range(8)] + ["again and " * 40]
+    docs = {i: "".join(rng.choice([rng.choice(shared), " ".join(word() for _ in range(30))]) + rng.choice([" ", ".\n", "\n"])
+                       for _ in range(rng.randrange(6))) for i in range(80)}
+    places, first = {}, {}
+    for i, text in docs.items():
+        lines = [[np.uint64(int.from_bytes(w.encode(), "big")) for w in line.split()] for line in text.replace(".", " ").split("\n")]
+        words = [w for line in lines for w in line]
+        places[i] = [(int(p), tuple(words[p:p + 14])) for p in _plain_choice(text)]
+        for p, run in places[i]:
+            first.setdefault(run, (i, p))
+    want = {}
+    for i, text in docs.items():
+        later = [p for p, run in places[i] if first[run][0] != i or p - first[run][1] >= 14]
+        covered = sorted({w for p in later for w in range(p, p + 14)})
+        runs = np.split(covered, np.flatnonzero(np.diff(covered) > 1) + 1) if covered else []
+        gone = {int(w) for run in runs if len(run) >= 30 for w in run}
+        want[i] = [w for n, w in enumerate(text.replace(".", " ").split()) if n not in gone]
+    got = _cleaned(spark, list(docs.items()))
+    assert {i: text.replace(".", " ").split() for i, (text, _) in got.items()} == want
+    assert any(removed for _, removed in got.values())
+    for i, (text, removed) in got.items():
+        left = docs[i]
+        for start, end in reversed(removed):
+            left = left[:start] + left[end:]
+        assert left == text
+
+
+def _plain_choice(text):
+    """First words of the runs that a text is compared by, one window at a time."""
+    hashes = WordHashes()
+    lines = [hashes.of(line) for line in text.split("\n")]
+    runs = run_hashes(np.concatenate(lines), 14).tolist()
+    taken = {start + min(range(len(part)), key=part.__getitem__) for start in range(max(1, len(runs) - 11))
+             for part in [runs[start:start + 12]] if part}
+    end = 0
+    for line in lines:
+        taken |= {end, end + len(line) - 14}
+        end += len(line)
+    return sorted(p for p in taken | {end} if 0 <= p < len(runs))
 
 
 def test_passages_of_odd_rows(odd_docs):
     found = remove_repeated_passages(odd_docs)
     assert found.count() == odd_docs.count()
-    assert {r.text for r in found.filter("row.doc_id = 3").collect()} == {r.text for r in odd_docs.filter("doc_id = 3").collect()}
+    # A sentence said 400 times in one text: both copies of that row lose the repeats and nothing else.
+    (text,) = {r.text for r in found.filter("row.doc_id = 3").collect()}
+    assert odd_docs.filter("doc_id = 3").first().text.startswith(text[:72]) and 15 <= len(text.split()) <= 45
     assert found.filter("row.doc_id = 4").first().text == ""
     assert remove_repeated_passages(odd_docs.limit(0)).count() == 0
 
