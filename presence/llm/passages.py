@@ -1,11 +1,11 @@
-"""Removal of passages that repeat within or across documents.
+"""Removal of passages that earlier documents have, too.
 
 A passage seldom starts and ends where a line does, so the hashed units are runs of
 words.  Every line's first and last run is taken, and between them the run whose hash is
 least among ``within`` neighbours.  That choice depends on the words alone: wherever a
 passage stands, the same runs of it are taken.  Their digests are grouped over all documents
 and the earliest occurrence stays.  Later ones go where runs that join or overlap cover at
-least ``min_words`` words.
+least ``min_words`` words.  What a document repeats of itself stays unless asked for.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def _runs(rows: DataFrame, run_words: int, within: int) -> DataFrame:
     return rows.filter("text is not null").mapInArrow(each, f"digest bigint, id {kind}, place bigint")
 
 
-def _repeated_runs(rows: DataFrame, run_words: int, within: int) -> DataFrame:
+def _repeated_runs(rows: DataFrame, run_words: int, within: int, inside: bool) -> DataFrame:
     """(id, row_key, places): where a row has runs that occur earlier elsewhere."""
     runs = written(_runs(rows, run_words, within), "runs")
     often = runs.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
@@ -88,19 +88,21 @@ def _repeated_runs(rows: DataFrame, run_words: int, within: int) -> DataFrame:
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "place")
     firsts = runs.groupBy("digest").agg(F.min(rank).alias("first"))
     # A run that overlaps its own first occurrence is part of it.
-    own = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("place") - F.col("first.place")).between(0, run_words - 1)
+    ahead = F.col("place") - F.col("first.place")
+    own = F.col("id").eqNullSafe(F.col("first.id")) & (ahead.between(0, run_words - 1) if inside else F.lit(True))
     return (runs.join(shuffled_anew(firsts, "digest"), "digest").filter(~own)
             .groupBy("id", F.shiftright("place", 32).cast("int").alias("row_key"))
             .agg(F.collect_set(F.col("place").bitwiseAND(0x7FFFFFFF).cast("int")).alias("places")))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 30,
-                             run_words: int = 14, within: int = 12) -> DataFrame:
+                             run_words: int = 14, within: int = 12, inside: bool = False) -> DataFrame:
     """(row, text, removed) for every row of ``docs``.
 
     ``row`` is the input row as a struct, ``text`` what stays of its text and
     ``removed`` the [start, end) code-point offsets in the original text of what went.
-    Occurrences are ranked by id (nulls last) and place.  A passage that others share is
+    Occurrences are ranked by id (nulls last) and place.  With ``inside``, passages that
+    come twice in one document are repeats as well.  A passage that others share is
     found wherever it has ``run_words + within`` words; up to ``within`` words at an end of it
     that lies inside a line may stay.  A null text stays null, an empty one empty.
     Repeated rows count as one document and get the same result.
@@ -108,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     bounded_batches(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("row_key", F.xxhash64("id", "text").bitwiseAND(0x7FFFFFFF).cast("int"))
-    found = _repeated_runs(rows.select("id", F.col("row_key").cast("bigint").alias("row_key"), "text"), run_words, within)
+    found = _repeated_runs(rows.select("id", F.col("row_key").cast("bigint").alias("row_key"), "text"), run_words, within, inside)
     found = found.withColumnsRenamed({"id": "id_found", "row_key": "key_found"})
 
     @F.pandas_udf(CUT_SCHEMA)
@@ -126,7 +128,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without repeated passages: doc_id, text, removed offsets, their length."""
+    """Every document without the passages of earlier ones: doc_id, text, removed offsets, their length."""
     found = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
     length = F.aggregate("removed", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     return found.select("row.doc_id", "text", "removed", length.alias("removed_chars"))

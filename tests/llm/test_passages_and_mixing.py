@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from presence.llm.mixing import mix_sources, split_blocks, target_sizes
@@ -10,18 +11,19 @@ from presence.llm.shingles import WordHashes, run_hashes
 PASSAGE = " ".join(f"word{i}" for i in range(60))
 
 
-def _cleaned(spark, docs):
+def _cleaned(spark, docs, inside=False):
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    return {r.row.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in remove_repeated_passages(table).collect()}
+    return {r.row.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in remove_repeated_passages(table, inside=inside).collect()}
 
 
 def test_passage_stays_only_where_it_comes_first(spark):
     got = _cleaned(spark, [(3, f"own three\n{PASSAGE.upper()}!!\nend"), (1, f"own one\n{PASSAGE}"), (2, f"{PASSAGE}\nshort\n{PASSAGE}"),
-                           (4, "own four\nshort"), (5, None), (6, ""), (7, f'"{PASSAGE}"')])
+                           (4, "own four\nshort"), (5, None), (6, ""), (7, f'"{PASSAGE}"'), (8, f"{'A ' * 60}\n{'A ' * 60}")])
     assert got[1] == (f"own one\n{PASSAGE}", []) and got[4] == ("own four\nshort", [])
     assert got[3] == ("own three\nend", [(10, 13 + len(PASSAGE))])
     assert got[2] == ("short\n", [(0, len(PASSAGE) + 1), (len(PASSAGE) + 7, 2 * len(PASSAGE) + 7)])
     assert got[5] == (None, []) and got[6] == ("", []) and got[7][0] == ""
+    assert got[8][1] == []
 
 
 def test_passage_inside_a_sentence_goes(spark):
@@ -39,7 +41,8 @@ def test_common_lines_and_sentences_stay(spark):
     assert _cleaned(spark, docs) == {i: (text, []) for i, text in docs}
 
 
-def test_passages_match_a_plain_run(spark):
+@pytest.mark.parametrize("inside", [False, True])
+def test_passages_match_a_plain_run(spark, inside):
     rng = random.Random(7)
     word = lambda: "".join(rng.choices("abcdef", k=4))
     shared = [" ".join(word() for _ in range(rng.randrange(20, 90))) for _ in range(8)] + ["again and " * 40]
@@ -54,12 +57,12 @@ def test_passages_match_a_plain_run(spark):
             first.setdefault(run, (i, p))
     want = {}
     for i, text in docs.items():
-        later = [p for p, run in places[i] if first[run][0] != i or p - first[run][1] >= 14]
+        later = [p for p, run in places[i] if first[run][0] != i or inside and p - first[run][1] >= 14]
         covered = sorted({w for p in later for w in range(p, p + 14)})
         runs = np.split(covered, np.flatnonzero(np.diff(covered) > 1) + 1) if covered else []
         gone = {int(w) for run in runs if len(run) >= 30 for w in run}
         want[i] = [w for n, w in enumerate(text.replace(".", " ").split()) if n not in gone]
-    got = _cleaned(spark, list(docs.items()))
+    got = _cleaned(spark, list(docs.items()), inside)
     assert {i: text.replace(".", " ").split() for i, (text, _) in got.items()} == want
     assert any(removed for _, removed in got.values())
     for i, (text, removed) in got.items():
@@ -84,7 +87,7 @@ def _plain_choice(text):
 
 
 def test_passages_of_odd_rows(odd_docs):
-    found = remove_repeated_passages(odd_docs)
+    found = remove_repeated_passages(odd_docs, inside=True)
     assert found.count() == odd_docs.count()
     # A sentence said 400 times in one text: both copies of that row lose the repeats and nothing else.
     (text,) = {r.text for r in found.filter("row.doc_id = 3").collect()}
