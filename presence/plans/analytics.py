@@ -146,8 +146,12 @@ def _summed_hours(micros_col: str) -> F.Column:
 def daily_to_monthly_rollup(spark: SparkSession, data_dir: str,
                             start: dt.date = TERM[0], end: dt.date = TERM[1]) -> DataFrame:
     """The strict daily fact rolled up to person-months."""
-    fact = _range_months(strict_daily_fact(_swipes(spark, data_dir), start, end, keep_micros=True),
-                         "date_id")
+    return person_months(_swipes(spark, data_dir), start, end)
+
+
+def person_months(swipes: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Attended days, hours and sessions per badge and month of ``start``..``end``."""
+    fact = _range_months(strict_daily_fact(swipes, start, end, keep_micros=True), "date_id")
     agg = fact.groupBy("badge_id", "year", "month").agg(
         F.count(F.lit(1)).alias("days"), F.sum("total_micros").alias("micros"),
         F.sum("total_sessions").alias("total_sessions"))
@@ -214,6 +218,22 @@ def entries_by_hour_of_day(spark: SparkSession, data_dir: str,
         F.count(F.lit(1)).alias("badges")).orderBy("hour_of_day")
 
 
+def weekday_attendance(swipes: DataFrame, people: DataFrame, start: dt.date, end: dt.date,
+                       open_percent: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The weekdays on which each of ``people`` (one row per badge) enters, and the school days.
+
+    School days are the weekdays on which at least ``open_percent`` percent of the people enter.
+    """
+    day = F.to_date("event_time")
+    entries = swipes.where((F.col("event_type") == "IN") & day.between(F.lit(start), F.lit(end))
+                           & (F.weekday(day) < 5))
+    attended = entries.select("badge_id", day.alias("day")).distinct().join(people, "badge_id")
+    everyone = people.agg(F.count(F.lit(1))).scalar()
+    school_days = (attended.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") * 100 >= everyone * open_percent).select("day"))
+    return attended, school_days
+
+
 def absence_spells(spark: SparkSession, data_dir: str, start: dt.date = TERM[0], end: dt.date = TERM[1],
                    open_percent: int = 10) -> DataFrame:
     """Each rostered person's runs of successive school days without an entry.
@@ -222,19 +242,10 @@ def absence_spells(spark: SparkSession, data_dir: str, start: dt.date = TERM[0],
     rostered people enter.  They are numbered, so an absence is a gap in the
     numbers of the days that a person attended.
     """
-    swipes = _swipes(spark, data_dir)
     people = D.people(read_table(spark, data_dir, "students"), read_table(spark, data_dir, "teachers")).groupBy(
         "badge_id").agg(F.max("role").alias("person_type"))  # who is in both rosters is a teacher
-    day = F.to_date("event_time")
-    entries = swipes.where((F.col("event_type") == "IN") & day.between(F.lit(start), F.lit(end))
-                           & (F.weekday(day) < 5))
-    attended = entries.select("badge_id", day.alias("day")).distinct().join(people, "badge_id")
-
-    everyone = people.agg(F.count(F.lit(1))).scalar()
-    # One array of at most the range's days, in order.
-    school_days = (attended.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-                   .where(F.col("n") * 100 >= everyone * open_percent)
-                   .agg(F.sort_array(F.collect_list("day"))).scalar())
+    attended, open_days = weekday_attendance(_swipes(spark, data_dir), people, start, end, open_percent)
+    school_days = open_days.agg(F.sort_array(F.collect_list("day"))).scalar()  # at most the range's days
     numbers = attended.select("badge_id", "person_type", F.array_position(school_days, F.col("day")).alias("n")) \
         .where(F.col("n") > 0)
     after_last = people.select("badge_id", "person_type", (F.size(school_days) + 1).cast("long").alias("n"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presence.streaming import jobs as streaming
 from presence.plans import (
-    adhoc, analytics, approx, dimensions, ingest, loads, profile, quality, report_bundle, reports, warehouse,
+    adhoc, analytics, approx, dimensions, engagement, ingest, loads, months, profile, quality, report_bundle, reports, warehouse,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -97,4 +97,10 @@ JOBS: dict[str, Job] = {
     "approx_daily_unique_badges": approx.approx_daily_unique_badges,
     "approx_session_hours_quantiles": approx.approx_session_hours_quantiles,
     "approx_heavy_badges": approx.approx_heavy_badges,
+    "attendance_rates": engagement.attendance_rates,
+    "daily_peak_occupancy": engagement.daily_peak_occupancy,
+    "attendance_forecast": engagement.attendance_forecast,
+    "department_hours_as_of": months.department_hours_as_of,
+    "late_monthly_refresh": months.late_monthly_refresh,
+    "approx_active_badges": approx.approx_active_badges,
 }
