@@ -13,7 +13,7 @@ from presence.functions.time import (
 )
 from presence.operators import dimensions as D
 from presence.operators.events import clean_events, valid_events
-from presence.operators.reshape import sample_by_day_type, sessions_to_events
+from presence.operators.reshape import expand_by_count, sample_by_day_type, sessions_to_events
 from presence.operators.facts import (
     NO_ATTENDANCE, envelope_daily_fact, imputed_fact_from_paired, monthly_fact_from_paired,
     paired_events_for_range, session_list, strict_daily_fact, strict_fact_from_paired,
@@ -242,6 +242,29 @@ def absence_spells(spark: SparkSession, data_dir: str, start: dt.date = TERM[0],
     rostered people enter.  They are numbered, so an absence is a gap in the
     numbers of the days that a person attended.
     """
+    gaps, school_days = _absences(spark, data_dir, start, end, open_percent)
+    return gaps.select(
+        "badge_id", "person_type",
+        F.element_at(school_days, (F.col("before") + 1).cast("int")).alias("first_day"),
+        F.element_at(school_days, (F.col("before") + F.col("missed")).cast("int")).alias("last_day"),
+        F.col("missed").alias("school_days"))
+
+
+def missed_school_days(spark: SparkSession, data_dir: str, start: dt.date = TERM[0], end: dt.date = TERM[1],
+                       open_percent: int = 10) -> DataFrame:
+    """One row for each school day on which a rostered person didn't enter, numbered within the absence."""
+    gaps, school_days = _absences(spark, data_dir, start, end, open_percent)
+    return expand_by_count(gaps, "missed", "day_of_absence").select(
+        "badge_id", "person_type", F.element_at(school_days, (F.col("before") + F.col("day_of_absence")).cast("int")).alias("day"),
+        "day_of_absence")
+
+
+def _absences(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date,
+              open_percent: int) -> tuple[DataFrame, F.Column]:
+    """(badge_id, person_type, before, missed) of each absence, and all school days in order.
+
+    ``before`` is the number of the last school day before the absence, from 1 (0: none).
+    """
     people = D.people(read_table(spark, data_dir, "students"), read_table(spark, data_dir, "teachers")).groupBy(
         "badge_id").agg(F.max("role").alias("person_type"))  # who is in both rosters is a teacher
     attended, open_days = weekday_attendance(_swipes(spark, data_dir), people, start, end, open_percent)
@@ -251,8 +274,4 @@ def absence_spells(spark: SparkSession, data_dir: str, start: dt.date = TERM[0],
     after_last = people.select("badge_id", "person_type", (F.size(school_days) + 1).cast("long").alias("n"))
     before = F.lag("n", 1, 0).over(Window.partitionBy("badge_id").orderBy("n"))  # a row for each school day at most
     gaps = numbers.unionByName(after_last).withColumn("before", before).where(F.col("n") - F.col("before") > 1)
-    return gaps.select(
-        "badge_id", "person_type",
-        F.element_at(school_days, (F.col("before") + 1).cast("int")).alias("first_day"),
-        F.element_at(school_days, (F.col("n") - 1).cast("int")).alias("last_day"),
-        (F.col("n") - F.col("before") - 1).alias("school_days"))
+    return gaps.select("badge_id", "person_type", "before", (F.col("n") - F.col("before") - 1).alias("missed")), school_days

@@ -19,7 +19,7 @@ from presence.operators.ingest import (
 )
 from presence.plans.loads import TERM, _day_rows
 from presence.session import configure, table_location
-from presence.sinks.tables import append_absent, replace_days
+from presence.sinks.tables import append_absent, replace_days, stored_table
 from presence.sources.tables import read_table
 from presence.sources.text_times import parse_day_first_time, parse_text_time
 
@@ -39,7 +39,7 @@ def ingest_badge_swipes(spark: SparkSession, data_dir: str, table: str | None =
     table = table or table_location(spark, "events")
     valid, rejected = validate_swipes(read_table(spark, data_dir, "badge_swipes"))
     load_events(valid, rejected, table, f"{table}_quarantine")
-    return spark.read.parquet(table).select(*EVENT_TABLE_COLUMNS)
+    return stored_table(spark, table, valid.schema).select(*EVENT_TABLE_COLUMNS)
 
 
 def ingest_text_swipes(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def ingest_text_swipes(spark: SparkSession, data_dir: str, table: str | None = N
     valid, rejected = validate_text_swipes(read_table(spark, data_dir, "swipe_exports"))
     valid = valid.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
     load_events(valid, rejected, table, f"{table}_quarantine")
-    return spark.read.parquet(table).select("event_id", "badge_id", "event_time", "event_type")
+    return stored_table(spark, table, valid.schema).select("event_id", "badge_id", "event_time", "event_type")
 
 
 def both_sites_events(spark: SparkSession, data_dir: str) -> DataFrame:

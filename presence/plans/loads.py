@@ -22,7 +22,7 @@ from presence.operators.late import affected_days, day_summary, late_events, str
 from presence.operators.nightly import published_daily_fact
 from presence.schemas import DAILY_FACT_COLUMNS, MONTHLY_FACT_COLUMNS
 from presence.session import configure, table_location
-from presence.sinks.tables import full_refresh, read_day_table, replace_days
+from presence.sinks.tables import full_refresh, read_day_table, replace_days, stored_table
 from presence.sources.tables import read_table
 
 TERM = (dt.date(2024, 9, 1), dt.date(2025, 4, 8))
@@ -178,7 +178,7 @@ def daily_attendance_envelope(spark: SparkSession, data_dir: str,
     table = table or table_location(spark, "fact_attendance_envelope")
     fact = envelope_daily_fact(read_table(spark, data_dir, "badge_swipes"))
     full_refresh(fact, table, partition_by="date_id")
-    return spark.read.parquet(table).select(*DAILY_FACT_COLUMNS)
+    return stored_table(spark, table, fact.schema).select(*DAILY_FACT_COLUMNS)
 
 
 def monthly_attendance_fact(spark: SparkSession, data_dir: str,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presence.streaming import jobs as streaming
 from presence.plans import (
-    adhoc, analytics, approx, dimensions, engagement, ingest, loads, months, profile, quality, report_bundle, reports, warehouse,
+    adhoc, analytics, approx, dimensions, engagement, ingest, loads, months, privacy, profile, quality, report_bundle, reports, stored_loads, warehouse,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -97,6 +97,9 @@ JOBS: dict[str, Job] = {
     "approx_daily_unique_badges": approx.approx_daily_unique_badges,
     "approx_session_hours_quantiles": approx.approx_session_hours_quantiles,
     "approx_heavy_badges": approx.approx_heavy_badges,
+    "missed_school_days": analytics.missed_school_days,
+    "daily_load_from_store": stored_loads.daily_load_from_store,
+    "erase_person_records": privacy.erase_person_records,
     "attendance_rates": engagement.attendance_rates,
     "daily_peak_occupancy": engagement.daily_peak_occupancy,
     "attendance_forecast": engagement.attendance_forecast,

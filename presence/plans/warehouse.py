@@ -11,9 +11,9 @@ from presence.operators.facts import strict_daily_fact
 from presence.plans.dimensions import build_dim_calendar, load_people_dimensions
 from presence.plans.ingest import load_both_logs
 from presence.plans.loads import TERM
-from presence.schemas import DAILY_FACT_COLUMNS
+from presence.schemas import BADGE_SWIPES, DAILY_FACT_COLUMNS
 from presence.session import configure, table_location
-from presence.sinks.tables import read_day_table, replace_days
+from presence.sinks.tables import read_day_table, replace_days, stored_table
 
 
 def build_attendance_warehouse(spark: SparkSession, data_dir: str, start: dt.date = TERM[0], end: dt.date = TERM[1],
@@ -29,7 +29,7 @@ def build_attendance_warehouse(spark: SparkSession, data_dir: str, start: dt.dat
     people = load_people_dimensions(spark, data_dir, f"{base}/people")
     calendar = build_dim_calendar(spark, data_dir, table=f"{base}/dim_calendar")
     fact_table = f"{base}/fact_attendance_daily"
-    replace_days(strict_daily_fact(spark.read.parquet(f"{base}/events"), start, end), fact_table, start, end)
+    replace_days(strict_daily_fact(stored_table(spark, f"{base}/events", BADGE_SWIPES), start, end), fact_table, start, end)
 
     fact = read_day_table(spark, fact_table).where(F.col("date_id").between(F.lit(start), F.lit(end)))
     # One person for each badge: students before teachers, then the smallest id.

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -91,6 +92,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A written table read with its declared schema.
+
+    A partitioned table without rows has no file that could tell its columns.
+    """
+    return spark.read.schema(schema).parquet(path)
+
+
 def append_absent(df: DataFrame, path: str, key: list[str],
                   partition_by: str | None = None) -> None:
     """Append rows whose key is not yet in the table (existing rows win).
@@ -117,13 +126,11 @@ def append_absent(df: DataFrame, path: str, key: list[str],
     writer.parquet(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str, partition_by: str | None = None) -> None:
+def register_table(spark: SparkSession, name: str, path: str, key_col: str | None = None) -> None:
     """Name a written Parquet table in the session catalog for SQL users.
 
-    Creates an external table over ``path`` unless the name exists (schema and
-    partition columns are read from the files), and picks up partitions
-    written since.
+    The name is a view of the files, so it also shows partitions written later.  With
+    ``key_col``, day markers (rows without it) are hidden, and counts are true.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    rows = f" WHERE `{key_col}` IS NOT NULL" if key_col else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`{rows}")

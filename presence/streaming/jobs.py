@@ -167,6 +167,8 @@ def stream_hourly_counts(spark: SparkSession, source: str, base: str | None = No
         rows.unpersist()
 
     run_until_drained(_start(stream, process, loc["checkpoint"]))
+    if not table_exists(spark, loc["output"]):  # no swipe yet
+        return spark.createDataFrame([], "window_start timestamp_ntz, ins bigint, outs bigint, others bigint")
     return read_day_table(spark, loc["output"], key_col="window_start").select(
         "window_start", "ins", "outs", "others")
 

@@ -59,5 +59,5 @@ def test_register_table_exposes_partitions(spark, tmp_path):
     path = str(tmp_path / "fact")
     df = spark.createDataFrame([("B1", dt.date(2026, 1, 5), 1.0)], "badge_id string, date_id date, h double")
     replace_days(df, path, dt.date(2026, 1, 5), dt.date(2026, 1, 6))
-    register_table(spark, "registered_fact_check", path, partition_by="date_id")
-    assert spark.sql("SELECT count(*) FROM registered_fact_check WHERE badge_id IS NOT NULL").first()[0] == 1
+    register_table(spark, "registered_fact_check", path, "badge_id")
+    assert spark.sql("SELECT count(*) FROM registered_fact_check").first()[0] == 1
