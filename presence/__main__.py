@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     for name, text in (("ds", "day to load"), ("start", "first day of a range"), ("end", "last day of a range")):
         parser.add_argument(f"--{name}", type=dt.date.fromisoformat, help=f"{text}, as YYYY-MM-DD")
     parser.add_argument("--table", help="table that a load keeps; later runs go on with it")
+    parser.add_argument("--fact", help="stored fact table that a report reads instead of the swipe log")
     parser.add_argument("--base", help="folder for the tables of a job that keeps several, such as a stream")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a known job name and a data folder")
     job = JOBS[args.job]
-    given = {n: getattr(args, n) for n in ("ds", "start", "end", "table", "base") if getattr(args, n) is not None}
+    given = {n: getattr(args, n) for n in ("ds", "start", "end", "table", "fact", "base") if getattr(args, n) is not None}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = local_session(cores=args.cores)

@@ -73,8 +73,8 @@ def attendance_report(fact: DataFrame, students: DataFrame, teachers: DataFrame)
     return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
 
 
-def final_attendance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_attendance_report(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Trend, share, comparison and ranking tables of the published report."""
     configure(spark)
-    return attendance_report(envelope_fact(spark, data_dir), read_table(spark, data_dir, "students"),
+    return attendance_report(envelope_fact(spark, data_dir, fact), read_table(spark, data_dir, "students"),
                              read_table(spark, data_dir, "teachers")).orderBy("section", "position")

@@ -92,7 +92,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A written table read with its declared schema.
 
     A partitioned table without rows has no file that could tell its columns.
