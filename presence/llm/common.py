@@ -13,6 +13,8 @@ from presence.session import table_location
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_written: list[str] = []
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
@@ -33,14 +35,28 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared work folder and read it back.
 
     Later steps start from these files, so a lost executor costs them nothing
-    that came before.
+    that came before.  :func:`remove_written` removes them when no result needs them any more.
     """
     spark = df.sparkSession
     path = table_location(spark, name)
+    _written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_written(spark: SparkSession) -> int:
+    """Remove the tables that :func:`written` made in this process; returns their number.
+
+    Results are computed from these tables, so save what is wanted first.
+    """
+    count = len(_written)
+    while _written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written[-1])
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _written.pop()
+    return count
+
+
 def shuffled_anew(df: DataFrame, *keys: str) -> DataFrame:
     """Hide that an aggregate is already partitioned by its integer ``keys``.
 

@@ -1,12 +1,13 @@
 """Licence notices in documents, found by MinHash and confirmed by their word shingles.
 
 Notices of ten words or more are compared by runs of five words, shorter ones by runs of
-three.  A notice is looked for in overlapping windows of about its own length.  A window and a
-notice have a MinHash value in common with the chance of their shingles' similarity.
-Every value is a band of its own, so with 24 bands a window that holds four fifths of a
-notice is missed less than once in ten thousand times.  The notice's shingles are then
-looked up in the window.  Where notices overlap, one that is there in full goes before
-others, and then the one with more words in the text.
+three.  A table has the notices' MinHash values, each a band of its own.  Texts are read in
+overlapping windows of about a notice's length: a window whose MinHash is in the table
+retrieves the notice, and then the notice's own shingles are looked up in the window.
+With 16 bands, a window that holds four fifths of a notice is missed about once in ten
+thousand times.  Notices of up to four shingles have to be there in full, so one value
+finds them.  Where notices overlap, one that is there in full goes before others, and then
+the one with more words in the text.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presence.llm.common import Recent, bounded_batches, read_documents
+from presence.llm.common import bounded_batches, read_documents
+from presence.llm.shingles import TERM, WordHashes, run_hashes
 
 #: What licences are called, by SPDX identifier, or by family where no version is named.
 NAMES = {
@@ -95,23 +96,28 @@ NOTICES = [
 NOTICES += [(key, f"{verb} under {link}{name}") for key, names in NAMES.items() for name in names
             for verb in ("Licensed", "Released", "Distributed", "Published", "Available")
             for link in ("", "the ", "a ", "the terms of the ")]
+#: What stands for a licence without such a sentence: that it is used, and the headings of licence texts.
+NOTICES += [(key, f"{verb} {name}") for key, names in NAMES.items() for name in names
+            for verb in ("uses the", "use the", "covered by the", "subject to the", "governed by the")]
+NOTICES += [(key, f"{name} Copyright (c)") for key in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "BSD")
+            for name in NAMES[key] if "License" in name]
+NOTICES += [
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("BSL-1.0", "Boost Software License Version 1.0"),
+]
 
-_WORD = re.compile(r"[^\W_]+")
+_LICENCE = re.compile("licence", re.IGNORECASE)
 _IDENTIFIER = r"\(*[A-Za-z0-9](?:[\w.+:-]*[\w+])?\)*"
 _STATED = re.compile(rf":[ \t]*({_IDENTIFIER}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_IDENTIFIER})*)")
 _MIX = np.random.default_rng(11).integers(1, 1 << 63, (2, 64), dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
-def shingle_hashes(words: np.ndarray, size: int = 5) -> np.ndarray:
-    """A hash for every run of ``size`` words (given by their hashes)."""
-    count = max(0, len(words) - size + 1)
-    found = np.zeros(count, np.uint64)
-    for i in range(size):
-        found = (found ^ words[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
-        found ^= found >> np.uint64(29)
-    return found
-
-
 def minhashes(shingles: np.ndarray, bands: int) -> np.ndarray:
     """(bands x shingles) values whose least in a window is its MinHash."""
     return (shingles[None, :] ^ _MIX[0, :bands, None]) * _MIX[1, :bands, None]
@@ -128,36 +134,73 @@ def stated_license(text: str, at: int) -> tuple[str, int] | None:
     return name, end
 
 
-@dataclass
+@dataclass(frozen=True, eq=False)
 class Notice:
     name: str | None
-    shingles: np.ndarray
-    least: np.ndarray
+    shingles: frozenset[int]
+
+
+class _Bands:
+    """Retrieves notices by their MinHash values; all compare runs of ``size`` words."""
+
+    def __init__(self, size: int, bands: int) -> None:
+        self.size = size
+        #: For each band and value, the notices that have it, by their number of shingles.
+        self.table: dict[tuple[int, int], dict[int, list[Notice]]] = {}
+        self.known = np.zeros((bands, 1 << 20), bool)  # by the first bits, to pass over most values at once
+
+    def add(self, name: str | None, shingles: np.ndarray) -> None:
+        notice = Notice(name, frozenset(shingles.tolist()))
+        least = minhashes(shingles, len(self.known)).min(1).tolist()
+        for band, value in enumerate(least[:1] if len(notice.shingles) <= 4 else least):
+            self.table.setdefault((band, value), {}).setdefault(len(notice.shingles), []).append(notice)
+            self.known[band, value >> 44] = True
+
+    def find(self, words: np.ndarray, similarity: float) -> Iterator[tuple[str | None, int, int, float]]:
+        shingles = run_hashes(words, self.size)
+        values = minhashes(shingles, len(self.known))
+        seen: set[tuple[int, Notice]] = set()
+        for band in range(len(values)):
+            for place in np.flatnonzero(self.known[band][values[band] >> np.uint64(44)]).tolist():
+                value = int(values[band, place])
+                for length, notices in self.table.get((band, value), {}).items():
+                    step = max(1, length // 4)
+                    width = length + step - 1  # so that one window holds all of the notice
+                    for start in range(max(0, -(-(place - width + 1) // step) * step), place + 1, step):
+                        # The value retrieves notices only for windows whose least value it is.
+                        if values[band, start:start + width].min() < value:
+                            continue
+                        window = shingles[start:start + width].tolist()
+                        for notice in notices:
+                            if (start, notice) in seen:
+                                continue
+                            seen.add((start, notice))
+                            share = len(notice.shingles.intersection(window)) / length
+                            if share >= similarity - 1e-9:
+                                there = [start + i for i, shingle in enumerate(window) if shingle in notice.shingles]
+                                yield notice.name, there[0], there[-1] + self.size, share
 
 
 class NoticeFinder:
     """Finds notices in texts."""
 
     def __init__(self, notices: list[tuple[str | None, str]], similarity: float, bands: int) -> None:
-        self.table, self.similarity = Recent(xxhash.xxh64_intdigest), similarity
-        by_size: dict[int, list[Notice]] = {}
+        self.words, self.similarity = WordHashes(), similarity
+        self.bands = {size: _Bands(size, bands) for size in (3, 5)}
         for name, text in notices:
             words = self._words(text)
-            size = 5 if len(words) >= 10 else 3
-            shingles = np.unique(shingle_hashes(words, size))
-            if not len(shingles):
+            if len(words) < 3:
                 raise ValueError(f"the notice {text!r} has fewer than three words")
-            by_size.setdefault(size, []).append(Notice(name, shingles, minhashes(shingles, bands).min(1)))
-        self.scans = [_Scan(size, some, similarity, bands) for size, some in by_size.items()]
+            size = 5 if len(words) >= 10 else 3
+            self.bands[size].add(name, np.unique(run_hashes(words, size)))
 
     def _words(self, text: str) -> np.ndarray:
-        words = _WORD.findall(text.lower().replace("licence", "license"))
-        return np.fromiter(map(self.table.__getitem__, words), np.uint64, len(words))
+        return self.words.of(_LICENCE.sub("license", text))
 
     def find(self, text: str) -> list[tuple[str | None, int, int, float]]:
         """(name, first word, word after the last, containment) of each notice in a text."""
         words = self._words(text)
-        found = [x for scan in self.scans for x in scan.find(words)]
+        found = {one for bands in self.bands.values() for one in bands.find(words, self.similarity)}
         chosen: list[tuple[str | None, int, int, float]] = []
         for one in sorted(found, key=lambda x: (x[3] < 1, x[1] - x[2], -x[3], x[1], x[0] or "")):
             if all(one[2] <= other[1] or other[2] <= one[1] for other in chosen):
@@ -165,50 +208,8 @@ class NoticeFinder:
         return sorted(chosen, key=lambda x: x[1])
 
 
-class _Scan:
-    """Finds the notices that are compared by runs of ``size`` words."""
-
-    def __init__(self, size: int, notices: list[Notice], similarity: float, bands: int) -> None:
-        self.size, self.notices, self.similarity, self.bands = size, notices, similarity, bands
-        every = np.concatenate([n.shingles for n in notices])
-        self.every, place = np.unique(every, return_inverse=True)
-        owner = np.repeat(np.arange(len(notices)), [len(n.shingles) for n in notices])
-        self.owners = np.split(owner[np.argsort(place, kind="stable")], np.cumsum(np.bincount(place))[:-1])
-        self.needed = np.array([similarity * len(n.shingles) - 1e-9 for n in notices])
-        self.known = np.zeros(1 << 20, bool)  # by the first bits, to pass over most shingles at once
-        self.known[(self.every >> np.uint64(44)).astype(np.int64)] = True
-
-    def find(self, words: np.ndarray) -> list[tuple[str | None, int, int, float]]:
-        shingles = shingle_hashes(words, self.size)
-        places = np.flatnonzero(self.known[(shingles >> np.uint64(44)).astype(np.int64)])
-        places = places[np.isin(shingles[places], self.every)] if len(places) else places
-        if not len(places):
-            return []
-        there = np.searchsorted(self.every, np.unique(shingles[places]))
-        shared = np.bincount(np.concatenate([self.owners[i] for i in there]), minlength=len(self.notices))
-        found: list[tuple[str | None, int, int, float]] = []
-        for notice in (self.notices[i] for i in np.flatnonzero(shared >= self.needed)):
-            hits = places[np.isin(shingles[places], notice.shingles)]
-            width, after = len(notice.shingles), 0
-            step = max(1, width // 4)
-            for hit in hits:
-                if hit < after:
-                    continue
-                best = (0.0, 0)
-                for start in range(max(after, hit - width + 1), hit + 1, step):
-                    window = shingles[start:start + width + step - 1]
-                    if (minhashes(window, self.bands).min(1) == notice.least).any():
-                        share = float(np.isin(notice.shingles, window).mean())
-                        best = max(best, (share, start), key=lambda x: (x[0], x[1]))
-                if best[0] >= self.similarity:
-                    inside = hits[(hits >= best[1]) & (hits < best[1] + width + step - 1)]
-                    after = int(inside[-1]) + 1
-                    found.append((notice.name, int(inside[0]), after + self.size - 1, best[0]))
-        return found
-
-
 def find_notices(docs: DataFrame, notices: list[tuple[str | None, str]] = NOTICES, similarity: float = 0.8,
-                 bands: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 bands: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, license, start, end, containment): one row for each notice in a document.
 
     ``start`` and ``end`` are code-point offsets of the notice in the text, and
@@ -225,7 +226,7 @@ def find_notices(docs: DataFrame, notices: list[tuple[str | None, str]] = NOTICE
             source, out = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 found = finder.find(text or "")
-                spans = [m.span() for m in _WORD.finditer(text)] if found else []
+                spans = [m.span() for m in TERM.finditer(text)] if found else []
                 for name, first, last, share in found:
                     end = spans[last - 1][1]
                     if name is None:

@@ -12,6 +12,7 @@ vectors the same length: the nearest vectors are then those of the highest produ
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -95,45 +96,57 @@ class MetricTree:
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 20_000,
-                 query_rows: int = 4_000, id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
+                 id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
     """(query_id, rank, ``id_col``, score): each query's ``k`` highest inner products.
 
     Both tables have ``id_col`` and an array of whole numbers.  A query isn't compared
     with the vector of its own id; ties go to the smaller id.  If there are fewer than
     ``k`` others, all are returned.  Null ids, null or empty vectors and those with a
-    null in them take no part, and vectors are compared with those of the same length
-    only.  Queries meet all shards of the vectors, block by block.
+    null in them take no part, and vectors are compared with those of the same length only.
+
+    Every vector is sent to one shard, whose tree is built once, and every query to all
+    shards.  The queries pass the tree as a stream.
     """
     def usable(df: DataFrame) -> DataFrame:
         vector = F.col(vector_col)
         return df.select(F.col(id_col).cast("bigint").alias("id"), vector.cast("array<bigint>").alias("vector")).filter(
-            F.col("id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull())).withColumn(
-            "width", F.size("vector"))
+            F.col("id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull()))
 
     vectors, queries = usable(vectors), usable(queries)
     shards = max(1, -(-vectors.count() // shard_rows))
-    blocks = max(1, -(-queries.count() // query_rows))
-    part = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
-    left = vectors.select("width", part(shards, 1).alias("shard"),
-                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id", "vector")
-    right = queries.select("width", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-                           part(blocks, 2).alias("block"), "id", "vector")
-
-    def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        values = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return table["id"].to_numpy(), values.reshape(table.num_rows, -1) if table.num_rows else values.reshape(0, 1)
-
-    def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
-        names = ["query_id", "score", "id"]
-        rows = []
-        if candidates.num_rows and asked.num_rows:
-            tree = MetricTree(*matrix(candidates))
-            rows = [(int(q), s, i) for q, v in zip(*matrix(asked)) for s, i in tree.search(v, k, int(q))]
-        return pa.table([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], names)
-
-    keys = ["width", "shard", "block"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        search, "query_id bigint, score bigint, id bigint").distinct()
+    left = vectors.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "vector")
+    right = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "vector")
+    rows = left.unionByName(right).withColumn("width", F.size("vector"))
+    # Shards are told apart by number, so that each gets a task of its own.
+    keys = ["width", "shard", "asks"]
+    rows = rows.repartitionByRange(shards, "shard", "width").sortWithinPartitions(*keys)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, ids, parts, tree = None, [], [], None
+        for batch in batches:
+            found: list[tuple[int, int, int]] = []
+            width, shard, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in keys)
+            numbers, values = batch.column("id").to_numpy(), batch.column("vector").flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(width)
+            cuts = np.flatnonzero((np.diff(width) != 0) | (np.diff(shard) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(width)]):
+                if start == end:
+                    continue
+                block = values[ends[start] - width[start]:ends[end - 1]].reshape(end - start, -1)
+                if place != (width[start], shard[start]):
+                    place, ids, parts, tree = (width[start], shard[start]), [], [], None
+                if not asks[start]:
+                    ids.append(numbers[start:end])
+                    parts.append(block)
+                elif parts or tree:
+                    if tree is None:
+                        tree = MetricTree(np.concatenate(ids), np.concatenate(parts))
+                        ids, parts = [], []
+                    found += [(int(q), s, i) for q, v in zip(numbers[start:end], block) for s, i in tree.search(v, k, int(q))]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], pa.int64()) for i in range(3)],
+                                             ["query_id", "score", "id"])
+
+    found = rows.mapInArrow(search, "query_id bigint, score bigint, id bigint").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

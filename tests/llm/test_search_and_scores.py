@@ -4,10 +4,11 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from presence.llm.licenses import NOTICES, find_notices
+from presence.llm.licenses import NOTICES, NoticeFinder, find_notices
 from presence.llm.metric_tree import top_products
 from presence.llm.piecewise import compare_with_edits, fingerprint, likeness
 from presence.llm.quality import quality_scores
+from presence.llm.shingles import TERM, WordHashes, run_hashes
 from presence.llm.toxicity import toxicity_scores
 
 
@@ -16,7 +17,7 @@ def test_top_products_match_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(rng.integers(-3, 4, (700, 4)))] + [(i, [2, 2, 2, 2]) for i in range(700, 1300)]
     odd = [(2000, None), (2001, [1, None, 2, 3]), (None, [9, 9, 9, 9]), (2002, []), (2003, [5, 5])]
     table = spark.createDataFrame(rows + odd, "vec_id long, vector array<long>")
-    got = top_products(table, table.filter("vec_id % 50 = 0"), 10, shard_rows=400, query_rows=9)
+    got = top_products(table, table.filter("vec_id % 50 = 0"), 10, shard_rows=400)
     ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows])
     want = []
     for i in range(0, 1300, 50):
@@ -117,8 +118,31 @@ def test_short_notices_and_their_licences(spark):
         "SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR EPL-2.0.":
             "(GPL-2.0-only WITH Classpath-exception-2.0) OR EPL-2.0",
         "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "\n   Apache License\n   Version 2.0, January 2004\n": "Apache-2.0",
+        "\nGNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0",
+        "\nMIT License\n\nCopyright (c) 2020 Somebody": "MIT",
+        "This project uses the MIT license.": "MIT",
         "The SPDX-License-Identifier says which rights are reserved under the law": None,
     }
     docs = spark.createDataFrame([(i, f"Before it. {text}\nAfter it.") for i, text in enumerate(want)], "doc_id long, text string")
     got = sorted((r.doc_id, r.license) for r in find_notices(docs).collect())
     assert got == [(i, name) for i, name in enumerate(want.values()) if name]
+
+
+def test_bands_retrieve_what_an_exhaustive_scan_finds():
+    """Notices with up to a fifth of their shingles changed, against looking for each of them everywhere."""
+    rng, finder = random.Random(3), NoticeFinder(NOTICES, 0.8, 16)
+    long_ones = [text for _, text in NOTICES if len(TERM.findall(text)) > 12]
+    every = {n.shingles for lengths in finder.bands[5].table.values() for some in lengths.values() for n in some}
+    wanted = found = 0
+    for _ in range(300):
+        words = TERM.findall(rng.choice(long_ones))
+        for _ in range(rng.randrange(3)):
+            words[rng.choice([0, 1, 2, -1, -2, -3])] = "changed"
+        before = [f"w{rng.randrange(999)}" for _ in range(rng.randrange(40))]
+        text = " ".join([*before, *words, *before[::-1]])
+        runs = set(run_hashes(WordHashes().of(text), 5).tolist())
+        exhaustive = any(len(runs & own) >= 0.8 * len(own) for own in every)
+        wanted += exhaustive
+        found += exhaustive and bool(finder.find(text))
+    assert wanted > 100 and found >= 0.99 * wanted
