@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presence.streaming import jobs as streaming
 from presence.plans import (
-    adhoc, analytics, approx, dimensions, engagement, ingest, loads, months, privacy, profile, quality, report_bundle, reports, stored_loads, warehouse,
+    adhoc, analytics, approx, companions, dimensions, engagement, ingest, loads, months, privacy, profile, quality, report_bundle, reports, stored_loads, warehouse,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -94,6 +94,7 @@ JOBS: dict[str, Job] = {
     "streaming_open_sessions": streaming.streaming_open_sessions,
     "streaming_hourly_swipe_counts": streaming.streaming_hourly_swipe_counts,
     "streaming_late_swipe_quarantine": streaming.streaming_late_swipe_quarantine,
+    "streaming_overstay_alerts": streaming.streaming_overstay_alerts,
     "approx_daily_unique_badges": approx.approx_daily_unique_badges,
     "approx_session_hours_quantiles": approx.approx_session_hours_quantiles,
     "approx_heavy_badges": approx.approx_heavy_badges,
@@ -106,4 +107,5 @@ JOBS: dict[str, Job] = {
     "department_hours_as_of": months.department_hours_as_of,
     "late_monthly_refresh": months.late_monthly_refresh,
     "approx_active_badges": approx.approx_active_badges,
+    "companion_badges": companions.companion_badges,
 }

@@ -12,12 +12,14 @@ checkpoint folder, so a stopped stream resumes where it left off.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presence.functions.time import MICROS_PER_HOUR, hour_bucket, micros_between
 from presence.operators.late import affected_days, day_summary, merge_day_summaries, strict_fact_of_days
+from presence.operators.overstays import deadline, overstays
 from presence.plans.loads import TERM
 from presence.session import configure, table_location
 from presence.sinks.tables import (
@@ -33,12 +35,13 @@ EVENT_COLS = ["event_id", "badge_id", "event_time", "event_type"]
 LATE_LIMIT_HOURS = 48
 DAILY_FACT_SCHEMA = ("badge_id string, date_id date, total_hours double, total_sessions bigint, "
                      "first_in_time timestamp_ntz, last_out_time timestamp_ntz, avg_session_hours double")
+OVERSTAY_SCHEMA = "event_id bigint, badge_id string, in_time timestamp_ntz, alert_at timestamp_ntz"
 EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _locations(spark: SparkSession, name: str, base: str | None) -> dict[str, str]:
     base = base or table_location(spark, name)
-    return {k: f"{base}/{k}" for k in ("checkpoint", "events", "output", "quarantine", "summary")}
+    return {k: f"{base}/{k}" for k in ("checkpoint", "events", "output", "quarantine", "summary", "due", "waiting")}
 
 
 def _start(stream: DataFrame, process, checkpoint: str, output_mode: str = "append"):
@@ -201,3 +204,53 @@ def stream_late_quarantine(spark: SparkSession, source: str, limit_hours: int =
     run_until_drained(_start(stream, process, loc["checkpoint"]))
     return spark.read.parquet(loc["quarantine"]).select(
         "event_id", "badge_id", "event_time", "event_type", "ingested_at", "delay_hours")
+
+
+def streaming_overstay_alerts(spark: SparkSession, data_dir: str, hours: int = 12, base: str | None = None) -> DataFrame:
+    """An alert for each entry after which the badge isn't swiped again for ``hours``."""
+    return stream_overstay_alerts(spark, table_source(data_dir, "badge_swipes"), hours, base)
+
+
+def stream_overstay_alerts(spark: SparkSession, source: str, hours: int = 12, base: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the swipe files at ``source``, which land in order of ingestion, into the alerts kept under ``base``.
+
+    The latest ingestion time seen is the clock.  Between batches only the swipes whose
+    deadline it hasn't passed are kept, since no others can raise or answer an alert.
+    They alternate between two folders, so a replayed batch finds what the batch before
+    it left.  An alert due at the very moment of the clock stays provisional: another
+    swipe may still arrive at that moment.
+    """
+    configure(spark)
+    loc = _locations(spark, "stream_overstay_alerts", base)
+    stream = swipe_stream(spark, source, max_files_per_trigger)
+    columns = [*EVENT_COLS, "ingested_at"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        kept, left = (f"{loc['waiting']}/{n % 2}" for n in (batch_id, batch_id + 1))
+        latest = lambda df: df.agg(F.max("ingested_at")).first()[0] or EPOCH
+        moment = lambda t: F.lit(str(t)).cast("timestamp_ntz")
+        now, rows = latest(batch), batch.select(*columns)
+        if batch_id:
+            waiting = spark_.read.parquet(left)
+            before = latest(waiting)
+            # Repeated deliveries of what was decided before are older than the clock.
+            rows = waiting.unionByName(rows.where(deadline(hours) >= moment(before)))
+            now = max(now, before)
+        rows, clock = rows.where(F.col("ingested_at").isNotNull()).persist(), moment(now)
+        events = valid_swipe_rows(rows)
+        alerts = overstays(events, hours).where(F.col("alert_at") <= clock).persist()
+        append_absent(alerts.where(F.col("alert_at") < clock).withColumn("alert_date", F.to_date("alert_at")),
+                      loc["output"], ["alert_date", "event_id"], partition_by="alert_date")
+        full_refresh(alerts.where(F.col("alert_at") == clock), loc["due"])
+        tick = spark_.range(1).select(*(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in EVENT_COLS),
+                                      clock.alias("ingested_at"))
+        full_refresh(events.where(deadline(hours) >= clock).unionByName(tick), kept)
+        alerts.unpersist()
+        rows.unpersist()
+
+    run_until_drained(_start(stream, process, loc["checkpoint"]))
+    columns = [c.split()[0] for c in OVERSTAY_SCHEMA.split(", ")]
+    found = [spark.read.parquet(loc[t]).select(*columns) for t in ("output", "due") if table_exists(spark, loc[t])]
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], OVERSTAY_SCHEMA))
