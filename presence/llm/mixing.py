@@ -149,11 +149,20 @@ def mix_sources(docs: DataFrame, size: str = "size", source_col: str = "source",
 
 
 def mixed_document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the mix takes of every document: doc_id, size, source_size, target, taken."""
+    """What the mix takes of every document: doc_id, size, source_size, target, taken.
+
+    Rows that repeat a document are drawn together, and so are all rows of a source
+    without an id.  Each row has what the mix takes of it alone.
+    """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
     sized = written(read_documents(spark, data_dir).select("doc_id", "source", words), "documents-sized")
     mix = mix_sources(sized)
-    taken = mix.rows.groupBy(F.col("row.doc_id").alias("doc_id")).agg(F.sum("size").alias("taken"))
+    key, none, one = ["doc_id", "source", "size"], F.lit(0), F.lit(1)
+    counts = (mix.rows.select("row.*", one.alias("draws"), none.alias("rows"))
+              .unionByName(sized.select(*key, none.alias("draws"), one.alias("rows")))
+              .groupBy(*key).agg((F.sum("draws") / F.sum("rows")).cast("bigint").alias("draws")).filter("draws > 0")
+              .select(F.struct(*key).alias("key"), "draws"))
     sources = F.broadcast(mix.sources).withColumnRenamed("source", "name")  # one row per source
-    return (sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).join(taken, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+    same = F.struct(*key).eqNullSafe(F.col("key"))
+    return (sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).join(counts, same, "left")
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("draws", F.lit(0))).alias("taken")))

@@ -48,7 +48,8 @@ class FactorizationMachine:
     """Second-order factorization machine with a logistic output.
 
     ``evidence`` scales each term by how unequally the two labels use it.  Terms that
-    say nothing, or that no example has, then don't drown the telling ones.
+    say nothing, or that no example has, then don't drown the telling ones.  Terms that
+    say nothing alone keep a small input, since a pair of them may tell.
     """
 
     evidence: np.ndarray
@@ -96,14 +97,18 @@ class FactorizationMachine:
         return model
 
 
-def _evidence(examples: list[tuple[Features, int]], size: int, prior: float = 3.0) -> np.ndarray:
-    """Absolute log ratio of how often texts of either label have a term; 0 if none has it."""
+def _evidence(examples: list[tuple[Features, int]], size: int, prior: float = 3.0, least: float = 0.1) -> np.ndarray:
+    """Absolute log ratio of how often texts of either label have a term; 0 if none has it.
+
+    Terms of two examples or more get ``least`` at least.
+    """
     seen = np.zeros((2, size))
     for (terms, _), label in examples:
         seen[label, terms] += 1
     texts = np.bincount([y for _, y in examples], minlength=2).clip(1)
     share = (seen + prior * (texts / texts.sum())[:, None]) / texts[:, None]
-    return np.abs(np.log(share[1] / share[0])).astype(np.float32)
+    ratio = np.abs(np.log(share[1] / share[0]))
+    return np.where(seen.sum(0) > 1, np.maximum(ratio, least), ratio).astype(np.float32)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, label_rows: int = 6000,

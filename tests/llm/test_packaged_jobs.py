@@ -105,3 +105,18 @@ def test_sizes_and_targets_of_the_mix(spark, folder):
         assert r.target == pytest.approx(targets[source[r.doc_id]]) and r.taken <= 3 * r["size"]
         taken[source[r.doc_id]] += r.taken
     assert len(rows) == len(texts) and all(abs(taken[s] - targets[s]) <= max(size.values()) for s in total)
+
+
+def test_mix_counts_each_repeated_row_and_rows_without_an_id(spark, tmp_path):
+    texts = [(i, f"w{i} " * (1 + i % 7), "a" if i % 3 else "b") for i in range(200)]
+    texts += [(5, texts[5][1], texts[5][2])] * 2 + [(None, "no id", "b"), (None, "no id", "b"), (None, "nor has this one", None), (None, None, "a")]
+    spark.createDataFrame(texts, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = mixed_document_sizes(spark, str(tmp_path)).collect()
+    size = lambda text: len((text or "").split())
+    assert sorted((r.doc_id or -1, r["size"]) for r in rows) == sorted((i or -1, size(t)) for i, t, _ in texts)
+    assert all(r.taken <= 3 * r["size"] and (not r["size"] or r.taken % r["size"] == 0) for r in rows)
+    assert len({r.taken for r in rows if r.doc_id == 5}) == 1
+    # The source without a name has one document, which its share lets in three times.
+    assert [r.taken for r in rows if r.source_size == 4] == [12]
+    targets = {(r.source_size, r.target) for r in rows}
+    assert abs(sum(r.taken for r in rows) - sum(t for _, t in targets)) <= 7 * len(targets)

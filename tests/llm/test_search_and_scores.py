@@ -82,6 +82,21 @@ def test_held_out_accuracy(spark):
         assert right.first()[0] > 0.97, label
 
 
+def test_pairs_of_terms_tell_where_single_terms_do_not(spark):
+    """Made-up texts are toxic if two words agree; each word alone is as frequent in either label."""
+    rng, rows = random.Random(8), []
+    for i in range(1600):
+        one, two = i // 3 % 2, i // 6 % 2
+        words = rng.choices("ab cd ef gh ij kl mn op qr st".split(), k=8) + [("kappa", "delta")[one], ("sigma", "omega")[two]]
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(one == two)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity_scores(table.drop("toxic"), table.drop("text"), F.col("doc_id") % 3 != 0)
+    right = (F.col("score") >= 0.5) == (F.col("toxic") == 1)
+    scored = found.select("row.doc_id", "score").join(table, "doc_id").filter("doc_id % 3 = 0")
+    assert scored.select(F.avg(right.cast("int"))).first()[0] > 0.95
+
+
 def test_scores_of_odd_rows(spark, odd_docs, odd_labels):
     for score in (toxicity_scores, quality_scores):
         found = score(odd_docs, odd_labels, F.lit(True))
