@@ -57,6 +57,13 @@ def split_blocks(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_blocks(taken, left, rng), split_blocks(quotas - taken, shards - left, rng)])
 
 
+def deal_blocks(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
+    """The shard of each drawn block, source by source: the split's counts in a random order."""
+    rng = np.random.default_rng(seed)
+    split = split_blocks(quotas, shards, rng)
+    return np.concatenate([np.zeros(0, np.int64), *(rng.permutation(np.repeat(np.arange(shards), n)) for n in split.T)])
+
+
 @dataclass(frozen=True)
 class Mix:
     """A mix: ``rows`` has the drawn rows, ``sources`` one row per source."""
@@ -129,8 +136,7 @@ def mix_sources(docs: DataFrame, size: str = "size", source_col: str = "source",
     drawn += partial
     drawn.sort(key=lambda x: x[0])
     quotas = np.bincount([i for i, *_ in drawn], minlength=len(names)).astype(np.int64)
-    split = split_blocks(quotas, shards, np.random.default_rng(seed))
-    shard = np.concatenate([np.repeat(np.arange(shards), split[:, i]) for i in range(len(names))] or [[]])
+    shard = deal_blocks(quotas, shards, seed)
     draws = spark.createDataFrame(
         [(names[i], b, start, end, int(s), n) for n, ((i, b, start, end), s) in enumerate(zip(drawn, shard))],
         "source string, block int, since double, until double, shard int, draw int")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from presence.llm.mixing import mix_sources, split_blocks, target_sizes
+from presence.llm.mixing import deal_blocks, mix_sources, split_blocks, target_sizes
 from presence.llm.passages import remove_repeated_passages
 from presence.llm.shingles import WordHashes, run_hashes
 
@@ -124,3 +124,14 @@ def test_mix_of_odd_rows(odd_docs):
     words = r"coalesce(regexp_count(text, '\\S+'), 0)"
     assert mix_sources(odd_docs, words).rows.select("row.*").columns == odd_docs.columns
     assert mix_sources(odd_docs.limit(0), words).rows.count() == 0
+
+
+def test_each_shard_gets_blocks_from_all_over_a_source():
+    quotas = np.array([800, 0, 1600])
+    shard = deal_blocks(quotas, 4, seed=7)
+    assert np.array_equal(shard, deal_blocks(quotas, 4, seed=7)) and np.bincount(shard).tolist() == [600] * 4
+    for source in (shard[:800], shard[800:]):
+        for s in range(4):
+            places = np.flatnonzero(source == s) / len(source)
+            assert abs(places.mean() - 0.5) < 0.1 and places.min() < 0.1 and places.max() > 0.9
+    assert len(deal_blocks(np.zeros(0, np.int64), 4, seed=7)) == 0
