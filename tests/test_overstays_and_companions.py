@@ -62,3 +62,20 @@ def test_companions_enter_within_seconds_on_several_days(spark):
     rows += [("x", at(8, 9, 0, 0)), ("y", at(8, 15, 0, 0)), ("late", at(8, 23, 59, 59)), ("x", at(9, 0, 0, 1))]
     got = companions(spark.createDataFrame(rows, "badge_id string, event_time timestamp_ntz")).collect()
     assert [tuple(r) for r in got] == [("x", "y", 3, 4, 0.75, dt.date(2026, 1, 5), dt.date(2026, 1, 7))]
+
+
+def test_chance_meetings_are_not_exchanged(spark):
+    rng, start = random.Random(3), dt.datetime(2026, 1, 5, 8)
+    rows = [(f"b{rng.randrange(40)}", start + dt.timedelta(days=rng.randrange(9), seconds=rng.randrange(400))) for _ in range(900)]
+    together, days = {}, {}
+    for badge, at in rows:
+        days.setdefault(badge, set()).add(at.date())
+        for other, then in rows:
+            if badge < other and at.date() == then.date() and abs(at - then) <= dt.timedelta(seconds=10):
+                together.setdefault((badge, other), set()).add(at.date())
+    want = {(*pair, len(d), len(days[pair[0]] & days[pair[1]]), min(d), max(d)) for pair, d in together.items() if len(d) >= 3}
+    entries = spark.createDataFrame(rows, "badge_id string, event_time timestamp_ntz")
+    found = companions(entries, block_entries=60)
+    got = [(r.badge_a, r.badge_b, r.days_together, r.days_both, r.first_day, r.last_day) for r in found.collect()]
+    assert len(got) == len(want) > 50 and set(got) == want
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()  # pairs are counted where they are found
