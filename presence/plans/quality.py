@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presence.functions.time import hours_between, micros_between
-from presence.operators.events import clean_events, valid_events, with_next_event
+from presence.operators.events import clean_events, paired_events, valid_events
 from presence.operators.ingest import validate_swipes, validate_text_swipes
 from presence.operators.facts import envelope_daily_fact, strict_daily_fact
 from presence.operators.keys import dense_keys
@@ -126,7 +126,7 @@ def open_sessions_at(spark: SparkSession, data_dir: str, at: dt.datetime = OPEN_
 def incomplete_sessions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per IN date: entries, entries closed by an OUT, and entries left open."""
     configure(spark)
-    paired = with_next_event(clean_events(read_table(spark, data_dir, "badge_swipes")))
+    paired = paired_events(read_table(spark, data_dir, "badge_swipes"))
     ins = paired.where(F.col("event_type") == "IN")
     closed = F.col("next_type") == "OUT"
     is_open = F.col("next_id").isNull() | (F.col("next_type").isNotNull() & (F.col("next_type") != "OUT"))
@@ -138,7 +138,7 @@ def incomplete_sessions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlong_sessions(spark: SparkSession, data_dir: str, hours: float = 24.0) -> DataFrame:
     """Completed IN -> OUT sessions longer than ``hours``."""
     configure(spark)
-    paired = with_next_event(clean_events(read_table(spark, data_dir, "badge_swipes")))
+    paired = paired_events(read_table(spark, data_dir, "badge_swipes"))
     sessions = paired.where((F.col("event_type") == "IN") & (F.col("next_type") == "OUT"))
     limit = int(hours * 3_600_000_000)
     return sessions.where(micros_between("event_time", "next_time") > limit).select(
@@ -174,7 +174,7 @@ def visit_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     reaches it as a few rows.
     """
     configure(spark)
-    paired = with_next_event(clean_events(read_table(spark, data_dir, "badge_swipes")))
+    paired = paired_events(read_table(spark, data_dir, "badge_swipes"))
     sessions = paired.where((F.col("event_type") == "IN") & (F.col("next_type") == "OUT"))
     length, hour = micros_between("event_time", "next_time"), 3_600_000_000
     band = (F.when(length < hour, "under 1 h").when(length < 4 * hour, "1-4 h").when(length < 8 * hour, "4-8 h")
@@ -224,7 +224,7 @@ def double_site_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     annex, _ = validate_text_swipes(read_table(spark, data_dir, "swipe_exports"))
 
     def sessions(events: DataFrame, site: str) -> DataFrame:
-        found = with_next_event(clean_events(events)).where(
+        found = paired_events(events).where(
             (F.col("event_type") == "IN") & (F.col("next_type") == "OUT") & (F.col("next_time") > F.col("event_time")))
         session = F.struct(F.col("event_time").alias("start"), F.col("next_time").alias("end"), "event_id")
         sites = [session.alias(s) if s == site else F.lit(None).cast(

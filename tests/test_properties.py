@@ -42,6 +42,16 @@ def test_sliced_neighbours_equal_plain_window(spark, events, minutes, busy_event
     assert got == want
 
 
+@SETTINGS
+@given(st.lists(EVENT, min_size=1, max_size=40), st.sampled_from([0, 10, 1_000_000]))
+def test_copies_of_events_change_no_neighbour(spark, events, busy_events):
+    df = _frame(spark, events)
+    copied = df.unionByName(df).unionByName(df.where("event_id % 2 = 0"))
+    got, want = (sorted(with_neighbours(x, previous=True, busy_events=busy_events).collect(), key=lambda r: r.event_id)
+                 for x in (copied, df))
+    assert got == want
+
+
 @SETTINGS
 @given(st.lists(EVENT, min_size=1, max_size=60), st.integers(min_value=0, max_value=3))
 def test_range_load_equals_full_history(spark, events, offset):
