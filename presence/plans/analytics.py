@@ -151,8 +151,12 @@ def daily_to_monthly_rollup(spark: SparkSession, data_dir: str,
 
 def person_months(swipes: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Attended days, hours and sessions per badge and month of ``start``..``end``."""
-    fact = _range_months(strict_daily_fact(swipes, start, end, keep_micros=True), "date_id")
-    agg = fact.groupBy("badge_id", "year", "month").agg(
+    return months_of_days(strict_daily_fact(swipes, start, end, keep_micros=True))
+
+
+def months_of_days(fact: DataFrame) -> DataFrame:
+    """Attended days, hours and sessions per badge and month from the strict daily fact with its microseconds."""
+    agg = _range_months(fact, "date_id").groupBy("badge_id", "year", "month").agg(
         F.count(F.lit(1)).alias("days"), F.sum("total_micros").alias("micros"),
         F.sum("total_sessions").alias("total_sessions"))
     hours = F.col("micros").cast("double") / F.lit(float(MICROS_PER_HOUR))

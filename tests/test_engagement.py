@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from presence.operators.facts import strict_pieces
+from presence.operators import facts
 from presence.operators.events import with_next_event
 from presence.plans.approx import approx_active_badges
 from presence.plans.engagement import attendance_forecast, peak_occupancy
@@ -95,3 +96,15 @@ def test_unchanged_months_keep_their_files(spark, tmp_path):
     write = lambda month: {f.split("-c")[0].split("-", 2)[2] for f in files(month)}  # the id of the write that made them
     assert write(1) == write(2) != write(3)
     assert run(when(3, 8, 0)) == first
+
+
+def test_each_state_of_the_daily_fact_is_worked_out_once(spark, tmp_path, monkeypatch):
+    when, calls = lambda hour: dt.datetime(2025, 1, 7, hour), []
+    rows = [(1, "a", when(8), "IN", when(8)), (2, "a", when(9), "OUT", when(20))]
+    spark.createDataFrame(rows, "event_id long, badge_id string, event_time timestamp_ntz, event_type string, ingested_at timestamp_ntz") \
+        .write.parquet(f"{tmp_path}/badge_swipes.parquet")
+    plain = facts.paired_events_for_range
+    monkeypatch.setattr(facts, "paired_events_for_range", lambda *args: calls.append(args) or plain(*args))
+    got = late_monthly_refresh(spark, str(tmp_path), when(12), dt.date(2025, 1, 1), dt.date(2025, 1, 31)).collect()
+    assert [(r.days, r.total_hours, r.refreshed) for r in got] == [(1, 1.0, True)]
+    assert len(calls) == 2
