@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presence.operators.events import EVENT_COLUMNS, clean_events, one_per_event
+from presence.operators.events import EVENT_COLUMNS, clean_events, neighbours_within
 from presence.operators.facts import strict_fact_from_pieces, strict_pieces
 
 
@@ -50,26 +50,31 @@ def activity_days(summary: DataFrame) -> DataFrame:
                    .withColumn("next_day", F.lead("date_id").over(by_day)))
 
 
-def affected_days(all_events: DataFrame, late_ids: DataFrame,
+def affected_days(all_events: DataFrame, late_ids: DataFrame | None,
                   start: dt.date, end: dt.date, summary: DataFrame | None = None) -> DataFrame:
     """Distinct (date_id) in start..end that late events can change.
 
     ``all_events`` holds every clean event (early and late) or, when
     ``summary`` (the day summary of all events) is given, at least the late
-    ones; ``late_ids`` the event_ids that arrived late.  For each late event,
+    ones; ``late_ids`` the event_ids that arrived late (None: all).  For each late event,
     the days from its previous event's date to its next event's date (its
     own date where a neighbour is missing) are affected.  The neighbours'
     dates come from the day summary: the previous event is on the same day
     when the day's first event precedes the late one, else on the previous
-    active day; the next event likewise.  No badge's history is sorted.
+    active day; the next event likewise.  No badge's history is sorted.  A badge's
+    first and last late event of a day reach as far as all its late events of that day.
     """
-    late = (all_events.join(late_ids, "event_id", "left_semi")
-            .select("badge_id", F.to_date("event_time").alias("date_id"), event_key().alias("key")))
-    days = activity_days(summary if summary is not None else day_summary(all_events))
-    placed = late.join(days, ["badge_id", "date_id"])
+    late = all_events if late_ids is None else all_events.join(late_ids, "event_id", "left_semi")
+    return days_reached(day_summary(late), summary if summary is not None else day_summary(all_events), start, end)
+
+
+def days_reached(late: DataFrame, summary: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Distinct (date_id) that late events can change, from their day summary and that of all events."""
+    late = late.withColumnsRenamed({"first_event": "first_late", "last_event": "last_late"})
+    placed = late.join(activity_days(summary), ["badge_id", "date_id"])
     day = F.col("date_id")
-    first = F.when(F.col("first_event") < F.col("key"), day).otherwise(F.coalesce("prev_day", day))
-    last = F.when(F.col("last_event") > F.col("key"), day).otherwise(F.coalesce("next_day", day))
+    first = F.when(F.col("first_event") < F.col("first_late"), day).otherwise(F.coalesce("prev_day", day))
+    last = F.when(F.col("last_event") > F.col("last_late"), day).otherwise(F.coalesce("next_day", day))
     lo = F.greatest(first, F.lit(start))
     hi = F.least(last, F.lit(end))
     return (placed.where(lo <= hi)
@@ -86,15 +91,14 @@ def strict_fact_of_days(events: DataFrame, summary: DataFrame, days: list[dt.dat
     active day to its first of the next, so the summary alone gives it.
     """
     day = F.to_date("event_time")
-    rows = one_per_event(events.where(day.between(F.lit(min(days)), F.lit(max(days))) & day.isin(*days))
-                         .select(*EVENT_COLUMNS))
-    in_day = Window.partitionBy("badge_id", day).orderBy("event_time", "event_id")
-    within = rows.select("badge_id", event_key().alias("event"), F.lead(event_key()).over(in_day).alias("next"))
+    rows = events.where(day.between(F.lit(min(days)), F.lit(max(days))) & day.isin(*days)).select(*EVENT_COLUMNS)
+    within = neighbours_within(rows.withColumn("date_id", day), "badge_id", "date_id").select(
+        "badge_id", "event_time", "event_type", F.col("_next.time").alias("next_time"), F.col("_next.type").alias("next_type"))
     by_day = Window.partitionBy("badge_id").orderBy("date_id")
     across = summary.select("badge_id", F.col("last_event").alias("event"), F.lead("first_event").over(by_day).alias("next"))
-    paired = within.unionByName(across).select(
+    paired = within.unionByName(across.select(
         "badge_id", "event.event_time", "event.event_type", F.col("next.event_time").alias("next_time"),
-        F.col("next.event_type").alias("next_type"))
+        F.col("next.event_type").alias("next_type")))
     return strict_fact_from_pieces(strict_pieces(paired, min(days), max(days)).where(F.col("date_id").isin(*days)))
 
 

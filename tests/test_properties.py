@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from presence.operators.events import with_neighbours
 from presence.operators.facts import strict_daily_fact
 from presence.operators.keys import dense_keys
-from presence.operators.late import day_summary, strict_fact_of_days
+from presence.operators.late import affected_days, day_summary, strict_fact_of_days
 from presence.operators.nightly import published_daily_fact
+from presence.plans.analytics import badge_activity_days
 from presence.schemas import BADGE_SWIPES
 
 BASE = dt.datetime(2026, 1, 5)
@@ -119,3 +120,20 @@ def test_nightly_facts_equal_a_load_of_the_swipes_known_each_night(spark, events
     want = [r for d in days for r in strict_daily_fact(
         df.where(F.to_date("ingested_at") <= F.lit(d)), d, d).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_late_events_need_no_list_of_ids(spark):
+    late = _frame(spark, [("a", 60, "IN"), ("a", 90, "OUT"), ("b", 60 * 30, "IN")])
+    others = _frame(spark, [("a", 60 * 50, "OUT"), ("b", 60, "IN"), ("c", 60 * 99, "IN")]).withColumn("event_id", F.col("event_id") + 10)
+    first, last = BASE.date(), BASE.date() + dt.timedelta(days=9)
+    days = affected_days(late, None, first, last, day_summary(late.unionByName(others))).collect()
+    assert sorted(r.date_id for r in days) == [first + dt.timedelta(days=i) for i in range(3)]
+
+
+def test_daily_activity_exchanges_swipes_once(spark, tmp_path):
+    rows = [(1, "a", BASE, "IN", BASE), (1, "a", BASE, "IN", BASE), (2, "a", BASE, "OUT", BASE)]
+    spark.createDataFrame(rows, BADGE_SWIPES).write.parquet(f"{tmp_path}/badge_swipes.parquet")
+    got = badge_activity_days(spark, str(tmp_path))
+    assert [(r.swipes, r.ins, r.outs) for r in got.collect()] == [(2, 1, 1)]
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Window") > 0
+    assert got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
