@@ -12,7 +12,7 @@ from presence.functions.time import (
     MICROS_PER_HOUR, hour_bucket, micros_between,
 )
 from presence.operators import dimensions as D
-from presence.operators.events import clean_events, valid_events
+from presence.operators.events import EVENT_COLUMNS, clean_events, neighbours_within, valid_events
 from presence.operators.reshape import expand_by_count, sample_by_day_type, sessions_to_events
 from presence.operators.facts import (
     NO_ATTENDANCE, envelope_daily_fact, imputed_fact_from_paired, monthly_fact_from_paired,
@@ -200,8 +200,9 @@ def badge_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per badge and day with swipes: first and last swipe, swipes,
     entries and exits (one per event_id).  The compact daily summary that
     monitoring reads instead of the raw log."""
-    events = clean_events(_swipes(spark, data_dir))
-    return events.groupBy("badge_id", F.to_date("event_time").alias("day")).agg(
+    events = valid_events(_swipes(spark, data_dir)).select(*EVENT_COLUMNS).withColumn("day", F.to_date("event_time"))
+    # Copies go after the exchange by badge and day, so no task keeps a table of all its events.
+    return neighbours_within(events, "badge_id", "day").groupBy("badge_id", "day").agg(
         F.min("event_time").alias("first_swipe"), F.max("event_time").alias("last_swipe"),
         F.count(F.lit(1)).alias("swipes"),
         F.count_if(F.col("event_type") == "IN").alias("ins"),
