@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presence.functions.time import MICROS_PER_HOUR, hour_bucket, micros_between
-from presence.operators.late import affected_days, day_summary, merge_day_summaries, strict_fact_of_days
+from presence.operators.events import valid_events
+from presence.operators.late import day_summary, days_reached, merge_day_summaries, strict_fact_of_days
 from presence.operators.overstays import deadline, overstays
 from presence.plans.loads import TERM
 from presence.session import configure, table_location
@@ -68,11 +69,13 @@ def strict_fact_batch_writer(events_table: str, fact_table: str, start: dt.date,
         if rows.isEmpty():
             rows.unpersist()
             return
-        (day_summary(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+        # Copies change no first or last event, and rows as they arrived shrink most before the exchange.
+        (day_summary(valid_events(batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(summary_table))
         summary = merge_day_summaries(spark.read.parquet(summary_table).drop("batch_id"))
-        own = summary.join(rows.select("badge_id").distinct(), "badge_id", "left_semi")
-        changed = affected_days(rows.select(*EVENT_COLS), rows.select("event_id"), start, end, own)
+        new = spark.read.parquet(summary_table).where(F.col("batch_id") == batch_id).drop("batch_id")
+        own = summary.join(new.select("badge_id").distinct(), "badge_id", "left_semi")
+        changed = days_reached(new, own, start, end)
         days = sorted(r.date_id for r in changed.collect())
         if days:
             events = rows.select(*EVENT_COLS)
