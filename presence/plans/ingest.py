@@ -28,7 +28,7 @@ EVENT_TABLE_COLUMNS = ["event_id", "badge_id", "event_time", "event_type", "inge
 
 def load_events(valid: DataFrame, rejected: DataFrame, table: str, quarantine: str) -> None:
     """Append new valid events (one per event_id) and new rejected rows."""
-    append_absent(with_event_date(valid.distinct()), table, ["event_date", "event_id"],
+    append_absent(with_event_date(valid), table, ["event_date", "event_id"],
                   partition_by="event_date")
     append_absent(rejected.distinct(), quarantine, ["event_id"])
 

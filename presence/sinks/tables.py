@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -100,24 +100,52 @@ def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def absent_rows(df: DataFrame, stored: DataFrame | None, key: list[str], partition_by: str,
+                task_rows: int = 500_000) -> DataFrame:
+    """Rows of ``df`` whose key ``stored`` doesn't have, without copies and ready for a partitioned write.
+
+    ``partition_by`` is one of the ``key`` columns.  The new rows and the stored keys meet in
+    one exchange, which also groups the rows for the writer: by partition value, and within
+    large ones by slices of about ``task_rows`` rows.  The number of tasks follows the number
+    of rows, since keys shrink too much in an exchange for its size to tell what a task must sort.
+    """
+    spark = df.sparkSession
+    sizes = dict(df.groupBy(partition_by).count().collect())  # a bounded set, such as days
+    rows = df.withColumn("_new", F.lit(1))
+    if stored is not None:
+        stored = stored.where(F.col(partition_by).isin(*sizes)).dropna(subset=key)
+        held = dict(stored.groupBy(partition_by).count().collect())
+        if held:
+            sizes = {value: n + held.get(value, 0) for value, n in sizes.items()}
+            rows = rows.unionByName(stored.select(*key).withColumn("_new", F.lit(0)), allowMissingColumns=True)
+    slices = 1 + max(sizes.values(), default=0) // task_rows
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + sum(sizes.values()) // task_rows)
+    others = [c for c in df.columns if c not in key]
+    rest = [c for c in key if c != partition_by]
+    same_key = Window.partitionBy(partition_by, "_slice", *rest).orderBy("_new", *others)
+    row = F.struct("_new", *others)
+    return (rows.withColumn("_slice", F.pmod(F.xxhash64(*rest), F.lit(slices)))
+            .repartition(tasks, partition_by, "_slice")
+            .withColumn("_absent", F.first("_new").over(same_key) == 1)
+            .withColumn("_copy", F.lag(row).over(same_key).eqNullSafe(row))
+            .where(F.col("_absent") & ~F.col("_copy")).select(*df.columns))
+
+
 def append_absent(df: DataFrame, path: str, key: list[str],
                   partition_by: str | None = None) -> None:
     """Append rows whose key is not yet in the table (existing rows win).
 
-    ``df`` must hold one row per key.  Rerunning with the same input appends
-    nothing, so a stopped load can simply be run again.  When the partition
-    column is part of the key, only the partitions the new rows fall in are
-    read for the comparison (their values are a bounded, collected set), so
-    a small batch does not read the whole table.
+    Rerunning with the same input appends nothing, so a stopped load can simply be
+    run again.  When the partition column is part of the key, ``df`` may hold copies
+    of a row, and only the partitions the new rows fall in are read for the
+    comparison, so a small batch does not read the whole table.  Otherwise ``df``
+    must hold one row per key.
     """
-    spark = df.sparkSession
-    new = df
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        if partition_by and partition_by in key:
-            values = [r[0] for r in df.select(partition_by).distinct().collect()]
-            existing = existing.where(F.col(partition_by).isin(*values))
-        new = df.join(existing.select(*key), key, "left_anti")
+    existing = df.sparkSession.read.parquet(path) if table_exists(df.sparkSession, path) else None
+    if partition_by and partition_by in key:
+        absent_rows(df, existing, key, partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+        return
+    new = df if existing is None else df.join(existing.select(*key), key, "left_anti")
     if partition_by:
         new = by_partition(new, partition_by)
     writer = new.write.mode("append")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from presence.operators.late import late_events
 from presence.plans.loads import load_strict_days, repair_late_days
 from presence.plans.quality import violation_counts
-from presence.sinks.tables import append_absent, read_day_table
+from presence.sinks.tables import absent_rows, append_absent, read_day_table
 from tests import cases as C
 
 
@@ -101,3 +101,26 @@ def test_append_absent_reads_only_touched_partitions(spark):
     append_absent(again, table, ["event_date", "event_id"], partition_by="event_date")
     append_absent(again, table, ["event_date", "event_id"], partition_by="event_date")
     assert sorted(r.event_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+
+
+def test_append_absent_drops_copies_and_keeps_rows_that_differ(spark):
+    table, key = _fresh("events"), ["event_date", "event_id"]
+    schema = "event_id long, event_date date, v string"
+    # Made-up rows: event 1 is delivered three times, event 2 comes with two values, and 3 without any.
+    rows = [(1, C.d(5), "a")] * 3 + [(2, C.d(5), "b"), (2, C.d(5), None)] + [(3, C.d(6), None)] * 2
+    for _ in range(2):
+        append_absent(spark.createDataFrame(rows, schema), table, key, partition_by="event_date")
+        got = sorted((r.event_id, str(r.v)) for r in spark.read.parquet(table).collect())
+        assert got == [(1, "a"), (2, "None"), (2, "b"), (3, "None")]
+
+
+def test_new_rows_meet_stored_keys_in_one_exchange_of_bounded_tasks(spark):
+    day = F.lit(C.d(5)).alias("event_date")
+    stored = spark.range(0, 20_000, 2).select(F.col("id").alias("event_id"), day)
+    new = spark.range(20_000).select(F.col("id").alias("event_id"), day, F.lit("a").alias("v"))
+    absent = absent_rows(new, stored, ["event_date", "event_id"], "event_date", task_rows=500)
+    assert absent.agg(F.count("*"), F.min(F.col("event_id") % 2)).first()[:] == (10_000, 1)
+    # One day has all rows, and yet no task gets more than a few slices of it.
+    assert absent.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_500
+    plan = absent._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
