@@ -34,7 +34,7 @@ def store_attendance_tables(spark: SparkSession, data_dir: str, database: str) -
     erased = spark.table(f"{database}.erased").select("badge")
 
     def allowed(df: DataFrame) -> DataFrame:
-        return df.join(erased, badge_digest(F.col("badge_id")) == F.col("badge"), "left_anti")
+        return df.join(F.broadcast(erased), badge_digest(F.col("badge_id")) == F.col("badge"), "left_anti")
 
     def store(df: DataFrame, name: str, key: list[str], partition_by: str) -> None:
         create_table(spark, f"{database}.{name}", df.schema, partition_by)
@@ -43,7 +43,7 @@ def store_attendance_tables(spark: SparkSession, data_dir: str, database: str) -
     main, bad_main = validate_swipes(read_table(spark, data_dir, "badge_swipes"))
     annex, bad_annex = validate_text_swipes(read_table(spark, data_dir, "swipe_exports"))
     columns = ["event_id", "badge_id", "event_time", "event_type"]
-    store(with_event_date(main.select(*columns).unionByName(annex.select(*columns)).distinct()), "events",
+    store(with_event_date(main.select(*columns).unionByName(annex.select(*columns))), "events",
           ["event_date", "event_id"], "event_date")
     rejected = [df.select(F.lit(log).alias("log"), "event_id", "badge_id", F.col("event_time").cast("string").alias("event_time"),
                           "event_type", "reason").distinct() for log, df in (("main", bad_main), ("annex", bad_annex))]

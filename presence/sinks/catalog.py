@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from presence.sinks.tables import by_partition
+from presence.sinks.tables import absent_rows, by_partition
 
 
 def create_table(spark: SparkSession, name: str, schema: StructType, partition_by: str) -> None:
@@ -32,10 +32,10 @@ def _files(rows: DataFrame, column: str) -> dict:
 
 
 def _replace(df: DataFrame, name: str, old: DataFrame) -> None:
-    """Put ``df`` in the place of the partitions of the table that ``old`` has rows of."""
+    """Put ``df``, grouped for the writer, in the place of the partitions of the table that ``old`` has rows of."""
     spark, column = df.sparkSession, partition_column(df.sparkSession, name)
     before = _files(old, column)
-    by_partition(df.select(*spark.table(name).columns), column).write.insertInto(name, overwrite=True)
+    df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
     after = _files(spark.table(name).where(F.col(column).isin(*before)), column) if before else {}
     for value, file in before.items():
         if after.get(value) == file:  # not written again, so it has no rows now
@@ -45,19 +45,29 @@ def _replace(df: DataFrame, name: str, old: DataFrame) -> None:
 
 def replace_table_days(df: DataFrame, name: str, start: dt.date, end: dt.date) -> None:
     """Replace days ``start``..``end`` of a table that is partitioned by day.  Other days stay untouched."""
-    inside = F.col(partition_column(df.sparkSession, name)).between(F.lit(start), F.lit(end))
-    _replace(df.where(inside), name, df.sparkSession.table(name).where(inside))
+    column = partition_column(df.sparkSession, name)
+    inside = F.col(column).between(F.lit(start), F.lit(end))
+    _replace(by_partition(df.where(inside), column), name, df.sparkSession.table(name).where(inside))
 
 
 def add_absent(df: DataFrame, name: str, key: list[str]) -> None:
-    """Append the rows of ``df`` whose key isn't in the table yet; ``df`` has one row per key."""
-    table = df.sparkSession.table(name)
-    new = df.join(table.select(*key), key, "left_anti").select(*table.columns)
-    by_partition(new, partition_column(df.sparkSession, name)).write.insertInto(name)
+    """Append the rows of ``df`` whose key isn't in the table yet.
+
+    ``df`` may hold copies of a row if the partition column is part of the key; otherwise it has one row per key.
+    """
+    table, column = df.sparkSession.table(name), partition_column(df.sparkSession, name)
+    if column in key:
+        new = absent_rows(df, table, key, column)
+    else:
+        new = by_partition(df.join(table.select(*key), key, "left_anti"), column)
+    new.select(*table.columns).write.insertInto(name)
 
 
 def erase_rows(spark: SparkSession, name: str, condition: Column) -> int:
-    """Erase the rows that meet ``condition`` and rewrite only the partitions that have any.  Returns their number."""
+    """Erase the rows that meet ``condition`` and rewrite only the partitions that have any.  Returns their number.
+
+    The rows that stay go from file to file without an exchange: a file has rows of one partition only.
+    """
     table, column = spark.table(name), partition_column(spark, name)
     counts = {r[0]: r["count"] for r in table.where(condition).groupBy(column).count().collect()}
     if counts:

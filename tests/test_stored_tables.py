@@ -5,6 +5,7 @@ import random
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from presence.operators.facts import imputed_daily_fact, strict_daily_fact
@@ -48,6 +49,24 @@ def test_partition_with_quotes_in_its_name_is_dropped(spark, database):
     assert [tuple(r) for r in spark.table(name).collect()] == [("b", "plain")]
 
 
+def test_rows_that_stay_are_rewritten_without_an_exchange(spark, database, monkeypatch):
+    name, rows = f"{database}.visits", spark.createDataFrame(
+        [(b, C.d(day)) for b in ("a", "b", "c") for day in (5, 6, 7)], "badge_id string, day date")
+    create_table(spark, name, rows.schema, "day")
+    add_absent(rows.union(rows), name, ["day", "badge_id"])
+    assert spark.table(name).count() == 9
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def seen(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        insert(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", seen)
+    assert erase_rows(spark, name, F.col("badge_id") == "b") == 3
+    assert sorted(r.badge_id for r in spark.table(name).collect()) == ["a"] * 3 + ["c"] * 3
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_erased_person_stays_out(spark, odd, database):
     kept = {}
     store_attendance_tables(spark, odd, database)
