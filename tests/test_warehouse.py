@@ -6,6 +6,7 @@ import tempfile
 from presence.plans.ingest import replay_quarantined_swipes
 from presence.plans.loads import nightly_attendance_loads
 from presence.plans.warehouse import build_attendance_warehouse
+from presence.session import configure
 
 
 def test_building_the_warehouse_again_changes_nothing(spark, odd):
@@ -39,3 +40,8 @@ def test_nights_loaded_one_by_one_equal_a_range(spark, odd):
     one_by_one = spark.read.parquet(table).where("badge_id is not null").select("badge_id", "date_id", "total_hours")
     whole = nightly_attendance_loads(spark, odd, days[0], days[-1]).select("badge_id", "date_id", "total_hours")
     assert sorted(one_by_one.collect()) == sorted(whole.collect())
+
+
+def test_jobs_keep_what_a_task_reads_small_enough_to_sort(spark):
+    session = configure(spark.newSession())
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
